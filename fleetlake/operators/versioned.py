@@ -1,0 +1,201 @@
+"""Versioned tables on plain Parquet: clone, change, time travel, swap, undrop.
+
+Plain Parquet tables cannot be updated in place, so every change is a job
+that writes a new, immutable version folder and then appends one row to a
+change log.  A table name is a pointer to one version folder: the latest
+log row for the name decides which.  This gives
+
+* clone without copying (a second name pointing at the same folder),
+* reads "as of just before statement X" (the previous version in the log),
+* restore (write that older version again as a new version),
+* swap (two pointer changes) and drop / undrop (the folder is kept).
+
+Data is written before the log row that refers to it, and no version is
+ever overwritten or removed, so a failed job leaves the previous state
+readable.  Only one writer may change a store at a time.  The log is a
+Parquet folder beside the versions, so ``VersionStore.open`` rebuilds the
+pointers in a new session.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import uuid
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("query_id", T.StringType()),
+    T.StructField("query_text", T.StringType()),
+    T.StructField("user_name", T.StringType()),
+    T.StructField("query_type", T.StringType()),
+    T.StructField("start_time", T.TimestampNTZType()),
+    T.StructField("table_name", T.StringType()),
+    T.StructField("version_path", T.StringType()),
+])
+
+
+@dataclass(frozen=True)
+class LogEntry:
+    seq: int
+    query_id: str
+    query_text: str
+    user_name: str
+    query_type: str
+    start_time: dt.datetime
+    table_name: str
+    version_path: str | None
+
+
+class TableMissing(LookupError):
+    pass
+
+
+class VersionStore:
+    """A set of named, versioned Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str, user: str = "fleetlake",
+                 entries: list[LogEntry] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.user = user
+        self.entries: list[LogEntry] = list(entries or [])
+
+    # -- persistence --------------------------------------------------------
+    @property
+    def log_dir(self) -> str:
+        return f"{self.root}/change_log"
+
+    @classmethod
+    def open(cls, spark: SparkSession, root: str, user: str = "fleetlake") -> "VersionStore":
+        """Reopen a store from its change log (an empty store if there is none)."""
+        store = cls(spark, root, user)
+        try:
+            rows = spark.read.schema(LOG_SCHEMA).parquet(store.log_dir).orderBy("seq").collect()
+        except Exception:
+            rows = []
+        store.entries = [LogEntry(*r) for r in rows]
+        return store
+
+    def _log(self, table: str, query_type: str, text: str, path: str | None) -> LogEntry:
+        entry = LogEntry(len(self.entries) + 1, str(uuid.uuid4()), text, self.user, query_type,
+                         dt.datetime.now(), table, path)
+        self.spark.createDataFrame([tuple(entry.__dict__.values())], LOG_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(self.log_dir)
+        self.entries.append(entry)
+        return entry
+
+    def _write(self, table: str, df: DataFrame) -> str:
+        path = f"{self.root}/versions/{table}/{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        return path
+
+    # -- lookups ------------------------------------------------------------
+    def history(self) -> DataFrame:
+        """The change log as a table, oldest first."""
+        rows = [tuple(e.__dict__.values()) for e in self.entries]
+        return self.spark.createDataFrame(rows, LOG_SCHEMA)
+
+    def _table_entries(self, table: str) -> list[LogEntry]:
+        return [e for e in self.entries if e.table_name == table]
+
+    def current_path(self, table: str) -> str:
+        entries = self._table_entries(table)
+        if not entries or entries[-1].version_path is None:
+            raise TableMissing(f"table {table} does not exist")
+        return entries[-1].version_path
+
+    def exists(self, table: str) -> bool:
+        entries = self._table_entries(table)
+        return bool(entries) and entries[-1].version_path is not None
+
+    def read(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.current_path(table))
+
+    def path_before(self, table: str, query_id: str) -> str:
+        """The version the table had just before the given statement."""
+        entries = self._table_entries(table)
+        for i, e in enumerate(entries):
+            if e.query_id == query_id:
+                if i == 0 or entries[i - 1].version_path is None:
+                    raise TableMissing(f"{table} had no version before {query_id}")
+                return entries[i - 1].version_path
+        raise KeyError(f"statement {query_id} did not change {table}")
+
+    def read_before(self, table: str, query_id: str) -> DataFrame:
+        return self.spark.read.parquet(self.path_before(table, query_id))
+
+    # -- changes ------------------------------------------------------------
+    def register(self, table: str, path: str, text: str | None = None) -> LogEntry:
+        """Point a name at existing Parquet data without copying it."""
+        return self._log(table, "CREATE_TABLE", text or f"CREATE TABLE {table} LOCATION '{path}'",
+                         path)
+
+    def create(self, table: str, df: DataFrame, text: str | None = None) -> LogEntry:
+        """Create or replace a table from a query (the query may read the table itself)."""
+        path = self._write(table, df)
+        return self._log(table, "CREATE_TABLE_AS_SELECT",
+                         text or f"CREATE OR REPLACE TABLE {table} AS SELECT ...", path)
+
+    def clone(self, source: str, target: str) -> LogEntry:
+        """A copy whose later changes never reach the source (no files copied)."""
+        return self._log(target, "CREATE_TABLE_CLONE",
+                         f"CREATE OR REPLACE TABLE {target} CLONE {source}",
+                         self.current_path(source))
+
+    def update(self, table: str, column: str, value: Column, where: Column | None = None,
+               text: str | None = None) -> LogEntry:
+        """Set ``column`` to ``value`` where ``where`` holds (NULL leaves a row alone)."""
+        df = self.read(table)
+        dtype = df.schema[column].dataType
+        new = value.cast(dtype)
+        if where is not None:
+            new = F.when(where, new).otherwise(F.col(column))
+        changed = df.withColumn(column, new)
+        path = self._write(table, changed)
+        return self._log(table, "UPDATE", text or f"UPDATE {table} SET {column} = ...", path)
+
+    def add_column(self, table: str, column: str, dtype: str) -> LogEntry:
+        df = self.read(table).withColumn(column, F.lit(None).cast(dtype))
+        path = self._write(table, df)
+        return self._log(table, "ALTER_TABLE_ADD_COLUMN",
+                         f"ALTER TABLE {table} ADD COLUMN {column} {dtype}", path)
+
+    def drop_column(self, table: str, column: str) -> LogEntry:
+        path = self._write(table, self.read(table).drop(column))
+        return self._log(table, "ALTER_TABLE_DROP_COLUMN",
+                         f"ALTER TABLE {table} DROP COLUMN {column}", path)
+
+    def restore(self, table: str, query_id: str) -> LogEntry:
+        """Make the version before ``query_id`` current again, as a new version."""
+        before = self.read_before(table, query_id)
+        path = self._write(table, before)
+        return self._log(table, "CREATE_TABLE_AS_SELECT",
+                         f"CREATE OR REPLACE TABLE {table} AS SELECT * FROM {table} "
+                         f"BEFORE(STATEMENT => '{query_id}')", path)
+
+    def swap(self, a: str, b: str) -> tuple[LogEntry, LogEntry]:
+        """Exchange two names, rows and schemas together (two pointer changes)."""
+        pa, pb = self.current_path(a), self.current_path(b)
+        text = f"ALTER TABLE {a} SWAP WITH {b}"
+        return self._log(a, "ALTER_TABLE_SWAP", text, pb), self._log(b, "ALTER_TABLE_SWAP", text, pa)
+
+    def drop(self, table: str, if_exists: bool = False) -> LogEntry | None:
+        """Remove the name; its data stays recoverable with ``undrop``."""
+        if not self.exists(table):
+            if if_exists:
+                return None
+            raise TableMissing(f"table {table} does not exist")
+        return self._log(table, "DROP", f"DROP TABLE {table}", None)
+
+    def undrop(self, table: str) -> LogEntry:
+        """Re-register a dropped name at its last version."""
+        entries = self._table_entries(table)
+        if not entries or entries[-1].version_path is not None:
+            raise ValueError(f"table {table} is not dropped")
+        last = next(e.version_path for e in reversed(entries) if e.version_path)
+        return self._log(table, "UNDROP", f"UNDROP TABLE {table}", last)
