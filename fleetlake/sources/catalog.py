@@ -225,3 +225,7 @@ def attach_external_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         detach_weather(spark)
     return rows
+
+
+# Reference SQL (DuckDB dialect): the attached table returns the weather rows unchanged.
+ATTACH_EXTERNAL_WEATHER_SQL = "SELECT * FROM weather_day"
