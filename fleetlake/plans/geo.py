@@ -190,23 +190,25 @@ def farthest_locations(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
     """Job: the k used locations of a city and year farthest from a centre.
 
     ``center`` is ``POINT(lon lat)`` text; by default it is the computed
-    centre of the same city's top ten.  The centre is a one-row frame
-    joined by broadcast.
+    centre of the same city's top ten.  The centre is a one-row result,
+    computed first and used as two literals.
     """
     t = Tables(spark, data_dir)
     if center is None:
         centre = location_center_report(top_locations_report(t, city, year)) \
-            .select(F.col("center_longitude").alias("c_lon"),
-                    F.col("center_latitude").alias("c_lat"))
+            .select("center_longitude", "center_latitude")
     else:
         p = geo.wkt_point(F.lit(center))
-        centre = spark.range(1).select(p["longitude"].alias("c_lon"),
-                                       p["latitude"].alias("c_lat"))
+        centre = spark.range(1).select(p["longitude"].alias("center_longitude"),
+                                       p["latitude"].alias("center_latitude"))
+    # the centre is a one-row result, passed on as two literals
+    c_lon, c_lat = centre.first()
     candidates = _city_year_lines(t, city, year) \
         .select("location_id", "location_name", "longitude", "latitude").distinct()
-    km = F.round(geo.haversine_m("longitude", "latitude", "c_lon", "c_lat") / 1000.0, 2)
+    km = F.round(geo.haversine_m("longitude", "latitude", F.lit(c_lon).cast("double"),
+                                 F.lit(c_lat).cast("double")) / 1000.0, 2)
     return (
-        candidates.crossJoin(F.broadcast(centre))
+        candidates
         .select("location_id", "location_name", km.alias("kilometer_from_top_selling_center"))
         .orderBy(F.col("kilometer_from_top_selling_center").desc_nulls_last(),
                  F.col("location_id").asc(), F.col("location_name").asc_nulls_last())

@@ -26,6 +26,9 @@ ORDERS_VIEW_COLUMNS = (
     "order_discount_amount", "order_total",
 )
 
+#: Partitions over which non-member orders are spread in the member join.
+NULL_KEY_SPREAD = 64
+
 CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phone_number",
                     "children_count", "gender", "marital_status")
 
@@ -57,11 +60,19 @@ def orders_view(t: Tables) -> DataFrame:
     menu = t.menu.select(F.col("menu_item_id").alias("m_menu_item_id"), "truck_brand_name",
                          "menu_type", "menu_item_name")
 
+    # Non-member orders (NULL customer id) never match a member but would all
+    # hash to one partition of the member join; a salt spreads them out.
+    # Members carry salt 0, which every member order also has.
+    salt = F.when(F.col("h_customer_id").isNull(),
+                  F.pmod(F.xxhash64("order_id"), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+    members = members.withColumn("_m_salt", F.lit(0).cast("long"))
     headers = (
         h.join(trucks, "truck_id")
         .join(franchise, F.col("t_franchise_id") == F.col("f_franchise_id"))
         .join(location, F.col("h_location_id") == F.col("l_location_key"))
-        .join(members, F.col("h_customer_id") == members["customer_id"], "left")
+        .withColumn("_h_salt", salt.cast("long"))
+        .join(members, (F.col("h_customer_id") == members["customer_id"])
+              & (F.col("_h_salt") == F.col("_m_salt")), "left")
     )
     joined = (
         lines.join(headers, F.col("d_order_id") == F.col("order_id"))

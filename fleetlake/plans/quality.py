@@ -129,39 +129,36 @@ def check_declared_lengths(spark: SparkSession, data_dir: str,
     """Job: per length-limited column, the values over the limit.
 
     With ``report_dir`` the report is also written there as Parquet, beside
-    the typed tables.
+    the typed tables (a new folder; an existing report is never replaced).
     """
     report = declared_lengths_report(Tables(spark, data_dir))
     if report_dir:
-        report.write.mode("overwrite").parquet(f"{report_dir.rstrip('/')}/length_report")
+        report.write.mode("errorifexists").parquet(f"{report_dir.rstrip('/')}/length_report")
     return report
 
 
 def key_uniqueness(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """Rows, NULL keys, distinct and repeated keys, and distinct rows of one table.
 
-    One scan: rows are first grouped on all columns (NULLs equal), which
-    gives distinct rows and their multiplicities; those are then grouped on
-    the key.
+    One scan and two shuffles: rows are grouped on all columns (NULLs equal),
+    giving distinct rows with their multiplicities; those are grouped on the
+    key; a final global aggregate over the per-key rows gives the report.
     """
     counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
-    per_key = (
-        counted.where(~null_key).groupBy(*keys).agg(F.sum("_n").alias("_rows"))
-        .agg(F.count(F.lit(1)).alias("distinct_keys"),
-             F.count(F.when(F.col("_rows") > 1, True)).alias("repeated_keys"))
-    )
-    totals = counted.agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"),
-        F.coalesce(F.sum(F.when(null_key, F.col("_n"))), F.lit(0)).alias("null_keys"),
-        F.count(F.lit(1)).alias("distinct_rows"))
-    return totals.crossJoin(per_key).select(
-        F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
-        F.col("total_rows").cast("bigint").alias("total_rows"),
-        F.col("null_keys").cast("bigint").alias("null_keys"),
-        F.col("distinct_keys").cast("bigint").alias("distinct_keys"),
-        F.col("repeated_keys").cast("bigint").alias("repeated_keys"),
-        F.col("distinct_rows").cast("bigint").alias("distinct_rows"))
+    per_key = counted.groupBy(*keys).agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
+        F.max(null_key).alias("_null"))
+    return per_key.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum(F.when(F.col("_null"), F.col("_rows"))), F.lit(0)).cast("bigint")
+        .alias("null_keys"),
+        F.count(F.when(~F.col("_null"), True)).cast("bigint").alias("distinct_keys"),
+        F.count(F.when(~F.col("_null") & (F.col("_rows") > 1), True)).cast("bigint")
+        .alias("repeated_keys"),
+        F.coalesce(F.sum("_distinct_rows"), F.lit(0)).cast("bigint").alias("distinct_rows"),
+    ).select(F.lit(table).alias("table_name"), F.lit(",".join(keys)).alias("key_columns"),
+             "total_rows", "null_keys", "distinct_keys", "repeated_keys", "distinct_rows")
 
 
 def key_uniqueness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,8 +231,8 @@ def conform_order_header(spark: SparkSession, data_dir: str,
     """Job: the typed order header; with ``out_dir``, both tables are written there."""
     good, bad = conform_order_header_split(Tables(spark, data_dir).order_header)
     if out_dir:
-        good.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/order_header_typed")
-        bad.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/order_header_quarantine")
+        good.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/order_header_typed")
+        bad.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/order_header_quarantine")
     return good
 
 
