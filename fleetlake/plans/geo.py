@@ -377,3 +377,24 @@ SELECT city, country, point_count, min_longitude, min_latitude, max_longitude, m
          END AS center_latitude
 FROM s
 """
+
+_N = geo.NUMBER
+_PAIR = rf"{_N}\s+{_N}"
+
+POI_POLYGON_BOUNDS_SQL = rf"""
+WITH p AS (
+  SELECT location_id,
+         regexp_matches(polygon_wkt,
+           '(?i)^\s*POLYGON\s*\(\s*\(\s*{_PAIR}(\s*,\s*{_PAIR})*\s*\)\s*\)\s*$') AS ok,
+         list_transform(regexp_extract_all(polygon_wkt, '({_N})\s+({_N})', 1),
+                        lambda v: CAST(v AS DOUBLE)) AS xs,
+         list_transform(regexp_extract_all(polygon_wkt, '({_N})\s+({_N})', 2),
+                        lambda v: CAST(v AS DOUBLE)) AS ys
+  FROM poi WHERE polygon_wkt IS NOT NULL)
+SELECT location_id, CASE WHEN ok THEN CAST(len(xs) AS INTEGER) END AS vertex_count,
+       CASE WHEN ok THEN list_min(xs) END AS min_longitude,
+       CASE WHEN ok THEN list_max(xs) END AS max_longitude,
+       CASE WHEN ok THEN list_min(ys) END AS min_latitude,
+       CASE WHEN ok THEN list_max(ys) END AS max_latitude
+FROM p
+"""

@@ -17,6 +17,7 @@ CASES = [
     (geo.location_center, geo.LOCATION_CENTER_SQL, False),
     (geo.farthest_locations, geo.FARTHEST_LOCATIONS_SQL, True),
     (geo.city_footprints, geo.CITY_FOOTPRINTS_SQL, False),
+    (geo.poi_polygon_bounds, geo.POI_POLYGON_BOUNDS_SQL, False),
 ]
 
 
