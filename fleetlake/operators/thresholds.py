@@ -4,9 +4,8 @@ A running sum over a whole partition (say, a busy warehouse's month) would
 put all of that partition's rows in one window task.  Instead rows are cut
 into time buckets: a window computes the running sum inside each bucket,
 a second window over the (few) bucket totals gives each bucket's starting
-offset, and the two add up to the exact running sum.  Crossings are then a
-filter against the broadcast threshold table and a per-key minimum, which
-Spark combines map-side.
+offset, and the two add up to the exact running sum.  Crossings are then one
+grouped minimum per level, which Spark combines map-side.
 """
 
 from __future__ import annotations
@@ -41,17 +40,28 @@ def running_sum(df: DataFrame, keys: list[str], bucket: Column, order: list[str]
 
 
 def first_crossings(rows: DataFrame, keys: list[str], order: list[str], running: str,
-                    thresholds: DataFrame, level: str, carry: list[str]) -> DataFrame:
-    """Per key and threshold row: the first row (by ``order``) with running >= level.
+                    levels: list[tuple[str, object]], label: str, level_col: str,
+                    level_type: str, carry: list[str]) -> DataFrame:
+    """Per key and level: the first row (by ``order``) whose running sum reaches it.
 
-    ``thresholds`` is a small table (one row per level); ``carry`` names the
-    row columns to return with the crossing row.  Levels never reached give
-    no row.
+    ``levels`` is a short list of (label, threshold).  One grouped aggregate
+    takes, for every level, the minimum ordering struct over the rows at or
+    above it, so the rows are neither joined nor multiplied by the levels.
+    Levels never reached give no row.
     """
-    first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry],
-                           F.col(running).alias("_running")))
-    reached = rows.join(F.broadcast(thresholds), F.col(running) >= F.col(level))
-    grouped = reached.groupBy(*keys, *thresholds.columns).agg(first.alias("_first"))
-    picked = [F.col(f"_first.{c}").alias(c) for c in dict.fromkeys(order + carry)]
-    return grouped.select(*keys, *thresholds.columns, *picked,
-                          F.col("_first._running").alias(running))
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in carry],
+                   F.col(running).alias("_running"))
+    firsts = [F.min(F.when(F.col(running) >= F.lit(value).cast(level_type), row)).alias(f"_l{i}")
+              for i, (_, value) in enumerate(levels)]
+    grouped = rows.groupBy(*keys).agg(*firsts)
+    per_level = F.explode(F.array(*[
+        F.struct(F.lit(name).alias(label), F.lit(value).cast(level_type).alias(level_col),
+                 F.col(f"_l{i}").alias("_first"))
+        for i, (name, value) in enumerate(levels)])).alias("_x")
+    picked = [F.col(f"_x._first.{c}").alias(c) for c in dict.fromkeys(order + carry)]
+    return (
+        grouped.select(*keys, per_level)
+        .where(F.col("_x._first").isNotNull())
+        .select(*keys, F.col(f"_x.{label}").alias(label), F.col(f"_x.{level_col}").alias(level_col),
+                *picked, F.col("_x._first._running").alias(running))
+    )

@@ -12,7 +12,6 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.functions.dates import month_label
 from fleetlake.operators.thresholds import first_crossings, running_sum
@@ -27,14 +26,13 @@ WAREHOUSE_LIMITS = (1800, 600)
 ACCOUNT_LIMITS = (18000, 3600)
 
 
-def quota_thresholds(spark: SparkSession, quota: int | Decimal) -> DataFrame:
-    rows = [(action, Decimal(quota) * share) for action, share in QUOTA_ACTIONS]
-    schema = T.StructType([T.StructField("action", T.StringType()),
-                           T.StructField("threshold_credits", T.DecimalType(38, 6))])
-    return spark.createDataFrame(rows, schema)
+def quota_thresholds(quota: int | Decimal) -> list[tuple[str, Decimal]]:
+    """(action, credits) levels of a monthly quota."""
+    return [(action, Decimal(quota) * share) for action, share in QUOTA_ACTIONS]
 
 
-def credit_quota_triggers_report(statements: DataFrame, thresholds: DataFrame) -> DataFrame:
+def credit_quota_triggers_report(statements: DataFrame,
+                                 thresholds: list[tuple[str, Decimal]]) -> DataFrame:
     """First statement of each warehouse-month reaching each quota level.
 
     The running sum is exact and ordered by (start_time, query_id); it is
@@ -49,7 +47,7 @@ def credit_quota_triggers_report(statements: DataFrame, thresholds: DataFrame) -
     with_sum = running_sum(rows, keys, F.date_trunc("hour", "start_time"), order,
                            "credits_used", out="running_credits")
     crossed = first_crossings(with_sum, keys, order, "running_credits", thresholds,
-                              "threshold_credits", carry=[])
+                              "action", "threshold_credits", "decimal(38,6)", carry=[])
     return crossed.select("warehouse_name", "month", "action", "threshold_credits", "query_id",
                           "start_time", "running_credits")
 
@@ -57,7 +55,7 @@ def credit_quota_triggers_report(statements: DataFrame, thresholds: DataFrame) -
 def credit_quota_triggers(spark: SparkSession, data_dir: str, quota: int = 100) -> DataFrame:
     """Job: when each warehouse first reaches 75%, 100% and 110% of its monthly quota."""
     return credit_quota_triggers_report(Tables(spark, data_dir).statement_log,
-                                        quota_thresholds(spark, quota))
+                                        quota_thresholds(quota))
 
 
 def statement_timeouts_report(statements: DataFrame,

@@ -34,6 +34,6 @@ def test_quota_triggers_hand_case(spark):
             row("e", dt.datetime(2022, 2, 1, 1), "10")]
     log = spark.createDataFrame(rows, schemas.schema("statement_log"))
     got = {r.action: (r.query_id, float(r.running_credits)) for r in
-           usage.credit_quota_triggers_report(log, usage.quota_thresholds(spark, 100)).collect()}
+           usage.credit_quota_triggers_report(log, usage.quota_thresholds(100)).collect()}
     assert got == {"notify": ("b", 75.0), "suspend": ("c", 100.0),
                    "suspend_immediate": ("d", 110.0)}
