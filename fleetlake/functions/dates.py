@@ -40,6 +40,14 @@ def year_filter(ts_col: str, year: int) -> Column:
     return date_range_filter(ts_col, dt.date(year, 1, 1), dt.date(year, 12, 31))
 
 
+def as_of_date(value: dt.date | str | None) -> Column:
+    """A reference date literal; ``None`` means today (``current_date()``)."""
+    return F.current_date() if value is None else F.lit(as_date(value))
+
+
 def calendar_years_between(earlier: Column, as_of: Column) -> Column:
-    """Whole calendar years between two dates: year(as_of) - year(earlier)."""
+    """Calendar years between two dates: year(as_of) - year(earlier).
+
+    Counts calendar years, not completed ones: 31 December to 1 January is 1.
+    """
     return F.year(as_of) - F.year(earlier)

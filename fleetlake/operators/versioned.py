@@ -141,6 +141,13 @@ class VersionStore:
         return self._log(table, "CREATE_TABLE_AS_SELECT",
                          text or f"CREATE OR REPLACE TABLE {table} AS SELECT ...", path)
 
+    def insert(self, table: str, rows: DataFrame, text: str | None = None) -> LogEntry:
+        """Append rows (matched by column name) as a new version of the table."""
+        current = self.read(table)
+        added = rows.select(*[F.col(f.name).cast(f.dataType) for f in current.schema.fields])
+        path = self._write(table, current.unionByName(added))
+        return self._log(table, "INSERT", text or f"INSERT INTO {table} VALUES (...)", path)
+
     def clone(self, source: str, target: str) -> LogEntry:
         """A copy whose later changes never reach the source (no files copied)."""
         return self._log(target, "CREATE_TABLE_CLONE",

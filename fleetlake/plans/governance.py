@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions import masks
-from fleetlake.functions.dates import as_date, calendar_years_between
+from fleetlake.functions.dates import as_of_date, calendar_years_between
 from fleetlake.operators.graph import transitive_closure
 from fleetlake.plans.orders import loyalty_metrics_view, orders_dated_view, \
     ORDERS_VIEW_COLUMNS
@@ -175,11 +175,11 @@ def governed_top_customers(spark: SparkSession, data_dir: str, role: str = DEFAU
 
 
 def governed_customer_ages(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,
-                           as_of: dt.date = DEFAULT_AS_OF,
+                           as_of: dt.date | None = DEFAULT_AS_OF,
                            mapping: DataFrame | None = None) -> DataFrame:
     """Job: visible members with their age in calendar years at ``as_of``."""
     visible = governed_customers(Tables(spark, data_dir), role, mapping)
-    age = calendar_years_between(F.col("birthday_date"), F.lit(as_date(as_of)))
+    age = calendar_years_between(F.col("birthday_date"), as_of_date(as_of))
     return visible.select("customer_id", "first_name", "last_name", "city", "marital_status",
                           age.cast("int").alias("age")).distinct()
 

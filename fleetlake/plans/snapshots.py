@@ -16,7 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.dates import as_date
+from fleetlake.functions.dates import as_of_date
 from fleetlake.operators.versioned import VersionStore
 from fleetlake.plans.usage import statement_history_search_report
 from fleetlake.session import work_dir
@@ -32,22 +32,23 @@ MAKE_TYPO, MAKE_FIXED = "Ford_", "Ford"
 def truck_age_report(trucks: DataFrame, as_of: dt.date) -> DataFrame:
     return trucks.select(
         "truck_id", "year", "make", "model",
-        (F.lit(F.year(F.lit(as_date(as_of)))).cast("bigint") - F.col("year"))
+        (F.year(as_of_date(as_of)).cast("bigint") - F.col("year"))
         .alias("truck_age_year")).orderBy("truck_id")
 
 
-def truck_age(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def truck_age(spark: SparkSession, data_dir: str,
+              as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Job: fleet listing with each truck's age in calendar years at ``as_of``."""
     return truck_age_report(read_table(spark, data_dir, "truck"), as_of)
 
 
 def right_age(as_of: dt.date) -> Column:
-    return F.year(F.lit(as_date(as_of))) - F.col("year")
+    return F.year(as_of_date(as_of)) - F.col("year")
 
 
 def wrong_age(as_of: dt.date) -> Column:
     """The mistaken formula: the year of ``as_of`` divided by the model year."""
-    return F.round(F.try_divide(F.year(F.lit(as_date(as_of))), F.col("year")))
+    return F.round(F.try_divide(F.year(as_of_date(as_of)), F.col("year")))
 
 
 class TruckRepair:
@@ -61,6 +62,9 @@ class TruckRepair:
         self.store.register(PROD, table_path(data_dir, "truck"))
         self.wrong_statement: str | None = None
 
+    def _as_of_sql(self) -> str:
+        return "CURRENT_DATE()" if self.as_of is None else f"DATE '{self.as_of}'"
+
     def clone(self):
         self.store.clone(PROD, DEV)
         return self
@@ -78,7 +82,7 @@ class TruckRepair:
     def wrong_backfill(self):
         self.store.update(DEV, "truck_age", wrong_age(self.as_of),
                           text=f"UPDATE pos_db.raw_pos.{DEV} SET truck_age = "
-                               f"(YEAR(DATE '{self.as_of}') / year)")
+                               f"(YEAR({self._as_of_sql()}) / year)")
         return self
 
     def find_wrong_statement(self) -> str:
@@ -94,7 +98,7 @@ class TruckRepair:
     def backfill(self):
         self.store.update(DEV, "truck_age", right_age(self.as_of),
                           text=f"UPDATE pos_db.raw_pos.{DEV} SET truck_age = "
-                               f"(YEAR(DATE '{self.as_of}') - year)")
+                               f"(YEAR({self._as_of_sql()}) - year)")
         return self
 
     def swap(self):

@@ -55,3 +55,12 @@ def test_every_state_of_the_workflow(spark, odd_dir, scratch):
     reopened = VersionStore.open(spark, root)
     assert reopened.current_path(snap.PROD) == r.store.current_path(snap.PROD)
     assert r.store.drop("no_such_table", if_exists=True) is None
+
+
+def test_insert_appends_a_version(spark, odd_dir, scratch):
+    r = snap.TruckRepair(spark, odd_dir, root=f"{scratch}/insert").clone()
+    before = r.read(snap.DEV).count()
+    extra = r.read(snap.DEV).limit(2)
+    r.store.insert(snap.DEV, extra)
+    assert r.read(snap.DEV).count() == before + 2
+    assert r.read(snap.PROD).count() == before
