@@ -35,7 +35,16 @@ def conform(df: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One declared table from ``data_dir``, conformed to its schema."""
+    """One declared table from ``data_dir``, read with its declared schema.
+
+    Giving the schema skips footer-based schema inference when the
+    DataFrame is built; the Parquet reader maps columns by name.
+    """
+    return spark.read.schema(schemas.schema(name)).parquet(table_path(data_dir, name))
+
+
+def read_inferred(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table read with the schema in its files, then conformed to the declared one."""
     return conform(spark.read.parquet(table_path(data_dir, name)), name)
 
 
