@@ -13,6 +13,7 @@ broadcast semi join against the role's permitted cities.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -206,15 +207,16 @@ def governed_orders_view(t: Tables, role: str, mapping: DataFrame | None = None)
     return orders_dated_view(governed)
 
 
-def write_orders_export(lines: DataFrame, out_dir: str, files_per_date: int = 4) -> None:
-    """Write lines as Parquet, one subfolder per date, replacing an earlier export.
+def write_orders_export(lines: DataFrame, out_dir: str) -> None:
+    """Write lines as Parquet, one subfolder per date.
 
-    Rows are spread over ``files_per_date`` buckets per date (a hash of the
-    line id), which bounds both the file count and a hot date's task size.
+    Range partitioning on (date, line id) keeps each task's rows within a
+    contiguous run of dates and splits a busy date over several tasks, so
+    files stay near the adaptive target size: about one file per task plus
+    one per date boundary, with no task holding a whole hot date.
     """
-    bucket = F.pmod(F.xxhash64("order_detail_id", "order_id"), F.lit(files_per_date))
-    (lines.repartition("date", bucket)
-     .write.mode("overwrite").partitionBy("date").parquet(out_dir))
+    (lines.repartitionByRange("date", "order_detail_id").sortWithinPartitions("date")
+     .write.mode("errorifexists").partitionBy("date").parquet(out_dir))
 
 
 def governed_orders_export(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,
@@ -222,11 +224,17 @@ def governed_orders_export(spark: SparkSession, data_dir: str, role: str = DEFAU
                            ) -> DataFrame:
     """Job: export governed dated order lines as date-partitioned Parquet.
 
-    Returns the exported rows read back from the folder, in view column order.
+    Each export goes to a new folder (``export-<id>`` under ``out_dir``, or
+    under the shared checkpoint folder); earlier exports are left in place
+    and the newest one supersedes them.  Returns the exported rows read back
+    from the folder, in view column order.
     """
     t = Tables(spark, data_dir)
     lines = governed_orders_view(t, role, mapping)
-    target = out_dir or work_dir(spark, "orders-export")
+    if out_dir:
+        target = f"{out_dir.rstrip('/')}/export-{uuid.uuid4().hex[:12]}"
+    else:
+        target = work_dir(spark, "orders-export")
     write_orders_export(lines, target)
     return spark.read.schema(lines.schema).parquet(target).select(*EXPORT_COLUMNS)
 

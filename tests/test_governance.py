@@ -65,10 +65,12 @@ def test_export_keeps_every_line(spark, odd_dir, scratch):
     hidden = exported.where(F.col("customer_id").isNotNull())
     assert hidden.where(F.col("first_name") != masks.MASK_TEXT).count() == 0
     import os
-    assert any(name.startswith("date=") for name in os.listdir(out))
+    exports = os.listdir(out)
+    assert len(exports) == 1
+    assert any(name.startswith("date=") for name in os.listdir(f"{out}/{exports[0]}"))
     first = exported.count()
     again = gov.governed_orders_export(spark, odd_dir, out_dir=out)
-    assert again.count() == first
+    assert again.count() == first and len(os.listdir(out)) == 2
 
 
 def test_role_closure_with_cycle(spark):
