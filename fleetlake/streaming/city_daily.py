@@ -50,8 +50,14 @@ def city_daily_updates(headers: DataFrame, trucks: DataFrame, lateness: str) ->
 
 def run_city_daily(spark: SparkSession, header_landing: str, trucks: DataFrame,
                    updates_dir: str, checkpoint: str, lateness: str = "7 days",
-                   max_files_per_trigger: int | None = 1) -> None:
-    """Process the header files that have arrived, then stop."""
+                   max_files_per_trigger: int | None = 1,
+                   state_partitions: int | None = None) -> None:
+    """Process the header files that have arrived, then stop.
+
+    ``state_partitions`` fixes the number of state partitions when the
+    stream first starts (later restarts keep the checkpoint's number); size
+    it to the state, not to the session's batch shuffles.
+    """
     updates = city_daily_updates(
         csv_stream(spark, header_landing, "order_header", max_files_per_trigger), trucks,
         lateness)
@@ -63,10 +69,16 @@ def run_city_daily(spark: SparkSession, header_landing: str, trucks: DataFrame,
             return
         batch.write.mode("append").parquet(folder)
 
-    query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .queryName("orders_city_daily").start())
-    query.awaitTermination()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+                 .queryName("orders_city_daily").start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     if query.exception() is not None:
         raise query.exception()
 
