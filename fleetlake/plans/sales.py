@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.dates import date_range_filter, month_label
+from fleetlake.functions.dates import as_date, date_range_filter, month_label
 from fleetlake.plans.orders import ORDERS_DATED_VIEW_SQL, ORDERS_VIEW_SQL, orders_dated_view, \
     orders_view
 from fleetlake.sources.tables import Tables
@@ -208,6 +208,51 @@ def order_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_total_quantiles_report(t.order_header, t.truck)
 
 
+def sales_by_hour_report(orders_dated: DataFrame) -> DataFrame:
+    """Orders, lines and sales per city, weekday and hour of the order time.
+
+    Weekday is 1 (Sunday) to 7 (Saturday).  The shape of a city's trading
+    week, for staffing trucks and planning shifts.
+    """
+    return (
+        orders_dated.groupBy("primary_city", F.dayofweek("order_ts").alias("day_of_week"),
+                             F.hour("order_ts").alias("hour"))
+        .agg(F.count_distinct("order_id").alias("order_count"),
+             F.count(F.lit(1)).alias("line_count"),
+             F.sum("price").alias("sales"))
+    )
+
+
+def sales_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: orders, lines and sales per city, weekday and hour."""
+    return sales_by_hour_report(orders_dated_view(Tables(spark, data_dir)))
+
+
+def member_rfm_report(orders_dated: DataFrame, as_of: dt.date) -> DataFrame:
+    """Recency, frequency and monetary value per loyalty member.
+
+    recency_days counts days from the member's last order date to ``as_of``;
+    frequency is distinct orders; monetary is line sales.  Lines are reduced
+    per member map-side, so a very active member never sits in one task.
+    """
+    return (
+        orders_dated.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.max("date").alias("last_order_date"),
+             F.count_distinct("order_id").alias("frequency"),
+             F.sum("price").alias("monetary"))
+        .select("customer_id", "last_order_date",
+                F.datediff(F.lit(as_date(as_of)), F.col("last_order_date")).alias("recency_days"),
+                "frequency", "monetary")
+    )
+
+
+def member_rfm(spark: SparkSession, data_dir: str,
+               as_of: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
+    """Job: recency, frequency and monetary value per loyalty member."""
+    return member_rfm_report(orders_dated_view(Tables(spark, data_dir)), as_of)
+
+
 _OD = f"({ORDERS_DATED_VIEW_SQL})"
 
 # Reference SQL (DuckDB dialect) for the exact reports.
@@ -280,3 +325,17 @@ SELECT primary_city, country, strftime(date, '%Y-%m') AS month,
 FROM {_OD} o WHERE customer_id IS NOT NULL
 GROUP BY primary_city, country, strftime(date, '%Y-%m')
 """
+
+SALES_BY_HOUR_SQL = f"""
+SELECT primary_city, CAST(dayofweek(order_ts) + 1 AS INTEGER) AS day_of_week,
+       CAST(hour(order_ts) AS INTEGER) AS hour, COUNT(DISTINCT order_id) AS order_count,
+       COUNT(*) AS line_count, SUM(price) AS sales
+FROM {_OD} o GROUP BY primary_city, dayofweek(order_ts), hour(order_ts)
+"""
+
+MEMBER_RFM_SQL = f"""
+SELECT customer_id, MAX(date) AS last_order_date,
+       CAST(datediff('day', MAX(date), DATE '2023-01-01') AS INTEGER) AS recency_days,
+       COUNT(DISTINCT order_id) AS frequency, SUM(price) AS monetary
+FROM {_OD} o WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
