@@ -129,8 +129,9 @@ def policy_table(spark: SparkSession, rows=DEFAULT_POLICY_ROWS) -> DataFrame:
     return spark.createDataFrame(list(rows), POLICY_SCHEMA)
 
 
-def row_policy_view(customers: DataFrame, role: str, mapping: DataFrame) -> DataFrame:
-    """Rows whose city is mapped to ``role``; exempt roles see every row.
+def row_policy_view(customers: DataFrame, role: str, mapping: DataFrame,
+                    column: str = "city") -> DataFrame:
+    """Rows whose ``column`` value is mapped to ``role``; exempt roles see every row.
 
     The role's cities are a small distinct list, joined by broadcast semi
     join, so duplicates in the mapping change nothing.
@@ -139,14 +140,52 @@ def row_policy_view(customers: DataFrame, role: str, mapping: DataFrame) -> Data
         return customers
     cities = (mapping.where(F.upper(F.trim("role")) == role.strip().upper())
               .select(F.col("city_permissions").alias("_city")).distinct())
-    return customers.join(F.broadcast(cities), F.col("city") == F.col("_city"), "left_semi")
+    return customers.join(F.broadcast(cities), F.col(column) == F.col("_city"), "left_semi")
+
+
+def insert_policy_rows(mapping: DataFrame, rows) -> DataFrame:
+    """The mapping table with more (role, city_permissions) rows appended."""
+    return mapping.unionByName(mapping.sparkSession.createDataFrame(list(rows), POLICY_SCHEMA))
+
+
+class PolicyRegistry:
+    """Which row policy (a mapping table) guards which table column.
+
+    Governed reads ask the registry, so a policy attached once applies to
+    every view built on the table until it is detached.
+    """
+
+    def __init__(self):
+        self._attached: dict[str, tuple[str, DataFrame]] = {}
+
+    def attach(self, table: str, column: str, mapping: DataFrame) -> None:
+        self._attached[table] = (column, mapping)
+
+    def detach(self, table: str) -> None:
+        self._attached.pop(table, None)
+
+    def apply(self, table: str, df: DataFrame, role: str) -> DataFrame:
+        if table not in self._attached:
+            return df
+        column, mapping = self._attached[table]
+        return row_policy_view(df, role, mapping, column)
 
 
 def row_policy_filter(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,
                       mapping: DataFrame | None = None) -> DataFrame:
-    """Job: the customer rows visible to ``role`` under the row policy."""
-    mapping = mapping if mapping is not None else policy_table(spark)
-    return row_policy_view(Tables(spark, data_dir).customer_loyalty, role, mapping)
+    """Job: the customer rows visible to ``role`` under the row policy.
+
+    Creates the mapping table (or takes the given one), attaches the policy
+    to the customer table's city column, reads through it, and detaches it.
+    """
+    if mapping is None:
+        mapping = insert_policy_rows(spark.createDataFrame([], POLICY_SCHEMA),
+                                     DEFAULT_POLICY_ROWS)
+    registry = PolicyRegistry()
+    registry.attach("customer_loyalty", "city", mapping)
+    visible = registry.apply("customer_loyalty", Tables(spark, data_dir).customer_loyalty, role)
+    registry.detach("customer_loyalty")
+    return visible
 
 
 def governed_customers(t: Tables, role: str, mapping: DataFrame | None,

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlake.session import work_dir
 from fleetlake.sources import schemas
 from fleetlake.sources.tables import Tables
 
@@ -128,13 +129,15 @@ def check_declared_lengths(spark: SparkSession, data_dir: str,
                            report_dir: str | None = None) -> DataFrame:
     """Job: per length-limited column, the values over the limit.
 
-    With ``report_dir`` the report is also written there as Parquet, beside
-    the typed tables (a new folder; an existing report is never replaced).
+    The report is written as Parquet to ``report_dir/length_report`` (beside
+    the typed tables; an existing report is never replaced), or to a new
+    folder under the shared checkpoint folder, and read back from there.
     """
     report = declared_lengths_report(Tables(spark, data_dir))
-    if report_dir:
-        report.write.mode("errorifexists").parquet(f"{report_dir.rstrip('/')}/length_report")
-    return report
+    target = f"{report_dir.rstrip('/')}/length_report" if report_dir \
+        else work_dir(spark, "length-report")
+    report.coalesce(1).write.mode("errorifexists").parquet(target)
+    return spark.read.schema(report.schema).parquet(target)
 
 
 def key_uniqueness(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
@@ -228,12 +231,16 @@ def conform_order_header_split(headers: DataFrame) -> tuple[DataFrame, DataFrame
 
 def conform_order_header(spark: SparkSession, data_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """Job: the typed order header; with ``out_dir``, both tables are written there."""
+    """Job: write the typed order header and its quarantine; return the typed table.
+
+    Both go to new folders under ``out_dir`` (or under the shared checkpoint
+    folder): ``order_header_typed`` and ``order_header_quarantine``.
+    """
     good, bad = conform_order_header_split(Tables(spark, data_dir).order_header)
-    if out_dir:
-        good.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/order_header_typed")
-        bad.write.mode("errorifexists").parquet(f"{out_dir.rstrip('/')}/order_header_quarantine")
-    return good
+    root = out_dir.rstrip("/") if out_dir else work_dir(spark, "conformed")
+    good.write.mode("errorifexists").parquet(f"{root}/order_header_typed")
+    bad.write.mode("errorifexists").parquet(f"{root}/order_header_quarantine")
+    return spark.read.schema(good.schema).parquet(f"{root}/order_header_typed")
 
 
 # Reference SQL (DuckDB dialect).

@@ -97,3 +97,15 @@ def test_privilege_audits_run(spark, small_dir):
     assert set(fut.select("grant_mode").distinct().toPandas().grant_mode) <= {"ALL", "FUTURE"}
     listing = gov.role_listing(spark, small_dir).collect()
     assert listing and all("POS" in r.name for r in listing)
+
+
+def test_policy_registry_attach_and_detach(spark, odd_dir):
+    customers = gov.Tables(spark, odd_dir).customer_loyalty
+    registry = gov.PolicyRegistry()
+    mapping = gov.insert_policy_rows(gov.policy_table(spark), [("POS_TEST_ROLE", "Fenzitor")])
+    registry.attach("customer_loyalty", "city", mapping)
+    visible = registry.apply("customer_loyalty", customers, "pos_test_role")
+    assert visible.count() == customers.where(F.col("city") == "Fenzitor").count()
+    registry.detach("customer_loyalty")
+    assert registry.apply("customer_loyalty", customers, "pos_test_role").count() == \
+        customers.count()
