@@ -23,6 +23,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,7 +77,9 @@ class VersionStore:
         store = cls(spark, root, user)
         try:
             rows = spark.read.schema(LOG_SCHEMA).parquet(store.log_dir).orderBy("seq").collect()
-        except Exception:
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
             rows = []
         store.entries = [LogEntry(*r) for r in rows]
         return store

@@ -64,3 +64,8 @@ def test_insert_appends_a_version(spark, odd_dir, scratch):
     r.store.insert(snap.DEV, extra)
     assert r.read(snap.DEV).count() == before + 2
     assert r.read(snap.PROD).count() == before
+
+
+def test_open_empty_store(spark, scratch):
+    store = VersionStore.open(spark, f"{scratch}/empty-store")
+    assert store.entries == [] and not store.exists("truck")
