@@ -99,24 +99,29 @@ LOYALTY_GROUP = ("customer_id", "city", "country", "first_name", "last_name",
 def loyalty_metrics_view(t: Tables) -> DataFrame:
     """Spend (header totals) and distinct visited locations per member row group.
 
-    Headers are pre-aggregated per customer id before the join, so the large
-    table is reduced map-side; the per-member rows then group on the member
-    columns without a second shuffle (the join output is already hash
-    partitioned by ``customer_id``).  A member row repeated n times counts
-    the member's orders n times, as the bag join would.
+    Both sides are reduced before the join: headers to one row per customer
+    id (sum and distinct locations, combined map-side), member rows to one
+    row per distinct member row with its number of copies.  A member row
+    repeated n times counts the member's orders n times, as the bag join
+    would, so the spend is the customer's sum times n; no aggregation runs
+    after the join.
     """
     per_customer = (
         t.order_header.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.sum("order_total").alias("order_total_sum"),
-             F.collect_set("location_id").alias("locations"))
+             F.sort_array(F.collect_set("location_id")).alias("visited_location_ids_array"))
+    )
+    members = (
+        t.customer_loyalty.where(F.col("customer_id").isNotNull())
+        .groupBy(*LOYALTY_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
     )
-    members = t.customer_loyalty.select(*LOYALTY_GROUP)
     return (
         members.join(per_customer, "customer_id")
-        .groupBy(*LOYALTY_GROUP)
-        .agg(F.sum("order_total_sum").alias("total_sales"),
-             F.sort_array(F.any_value("locations")).alias("visited_location_ids_array"))
+        .select(*LOYALTY_GROUP,
+                (F.col("order_total_sum") * F.col("_copies")).cast("decimal(38,4)")
+                .alias("total_sales"),
+                "visited_location_ids_array")
     )
 
 
