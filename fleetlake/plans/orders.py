@@ -112,8 +112,11 @@ def loyalty_metrics_view(t: Tables) -> DataFrame:
         .agg(F.sum("order_total").alias("order_total_sum"),
              F.sort_array(F.collect_set("location_id")).alias("visited_location_ids_array"))
     )
+    # hash-partitioning on customer_id serves both the member grouping and
+    # the join, so the member rows are shuffled once
     members = (
         t.customer_loyalty.where(F.col("customer_id").isNotNull())
+        .repartition("customer_id")
         .groupBy(*LOYALTY_GROUP).agg(F.count(F.lit(1)).alias("_copies"))
     )
     return (
