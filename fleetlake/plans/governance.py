@@ -541,3 +541,42 @@ SELECT grantee_kind, grantee_name, role_name, CAST(MIN(depth) AS INTEGER) AS dep
 FROM walk WHERE NOT (grantee_kind = 'ROLE' AND grantee_name = role_name)
 GROUP BY grantee_kind, grantee_name, role_name
 """
+
+_PRIVILEGES_SQL = """
+SELECT privilege, object_kind, object_name, grant_mode, grantee_kind, grantee_name
+FROM (SELECT privilege, object_kind, object_name, grant_mode, grantee_kind,
+             CASE WHEN grantee_kind = 'ROLE' THEN upper(trim(grantee_name))
+                  ELSE grantee_name END AS grantee_name, action,
+             row_number() OVER (PARTITION BY privilege, object_kind, object_name, grant_mode,
+                 grantee_kind, CASE WHEN grantee_kind = 'ROLE' THEN upper(trim(grantee_name))
+                                    ELSE grantee_name END ORDER BY grant_seq DESC) AS rn
+      FROM access_grant WHERE object_kind <> 'ROLE') g
+WHERE rn = 1 AND action = 'GRANT'
+"""
+
+PRIVILEGE_AUDIT_SQL = f"""
+WITH p AS ({_PRIVILEGES_SQL}), c AS (SELECT * FROM ({ROLE_CLOSURE_SQL}) x)
+SELECT 'ROLE' AS principal_kind, grantee_name AS principal_name, privilege, object_kind,
+       object_name, grant_mode, grantee_name AS via_role
+FROM p WHERE grantee_kind = 'ROLE'
+UNION
+SELECT c.grantee_kind, c.grantee_name, p.privilege, p.object_kind, p.object_name, p.grant_mode,
+       p.grantee_name
+FROM p JOIN c ON c.role_name = p.grantee_name WHERE p.grantee_kind = 'ROLE'
+"""
+
+ROLE_LISTING_SQL = """
+WITH m AS (
+  SELECT grant_seq, action, grantee_kind, grantee_name,
+         CASE WHEN object_kind = 'ROLE' THEN upper(trim(object_name)) END AS obj_role,
+         CASE WHEN grantee_kind = 'ROLE' THEN upper(trim(grantee_name)) END AS grantee_role
+  FROM access_grant),
+names AS (SELECT grant_seq, obj_role AS name FROM m WHERE obj_role IS NOT NULL
+          UNION SELECT grant_seq, grantee_role FROM m WHERE grantee_role IS NOT NULL),
+ev AS (SELECT name, COUNT(*) AS grant_events FROM names GROUP BY name),
+us AS (SELECT obj_role AS name, COUNT(DISTINCT grantee_name) AS n FROM m
+       WHERE grantee_kind = 'USER' AND action = 'GRANT' AND obj_role IS NOT NULL
+       GROUP BY obj_role)
+SELECT ev.name, ev.grant_events, COALESCE(us.n, 0) AS granted_to_users
+FROM ev LEFT JOIN us ON us.name = ev.name WHERE ev.name LIKE '%POS%'
+"""

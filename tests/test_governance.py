@@ -15,6 +15,8 @@ CASES = [
     (gov.governed_city_sales, gov.GOVERNED_CITY_SALES_SQL, False),
     (gov.column_tag_report, gov.COLUMN_TAG_REPORT_SQL, False),
     (gov.role_closure, gov.ROLE_CLOSURE_SQL, False),
+    (gov.privilege_audit, gov.PRIVILEGE_AUDIT_SQL, False),
+    (gov.role_listing, gov.ROLE_LISTING_SQL, False),
 ]
 
 
@@ -109,3 +111,32 @@ def test_policy_registry_attach_and_detach(spark, odd_dir):
     registry.detach("customer_loyalty")
     assert registry.apply("customer_loyalty", customers, "pos_test_role").count() == \
         customers.count()
+
+
+def test_future_and_all_grants_reach_the_right_objects(spark):
+    import datetime as dt
+
+    def ts(day):
+        return dt.datetime(2021, 1, day)
+    # Made-up grant and statement logs for the schema-wide grants.
+    grants = spark.createDataFrame([
+        (1, ts(1), "GRANT", "USAGE", "ROLE", "R1", "DIRECT", "USER", "u1", "X"),
+        (2, ts(10), "GRANT", "SELECT", "TABLE", "db.s", "ALL", "ROLE", "R1", "X"),
+        (3, ts(10), "GRANT", "SELECT", "VIEW", "db.s", "FUTURE", "ROLE", "R1", "X"),
+    ], schemas.schema("access_grant"))
+    log_row = ("q", "CREATE", "{qt}", "DB", "S", "{obj}", "u", "r", "WH", "SUCCESS", None, None,
+               1, 0, None)
+    rows = []
+    for i, (qt, obj, day) in enumerate([("CREATE_TABLE", "OLD_T", 5), ("CREATE_TABLE", "NEW_T", 20),
+                                        ("CREATE_VIEW", "OLD_V", 5), ("CREATE_VIEW", "NEW_V", 20)]):
+        r = list(log_row)
+        r[0], r[2], r[5], r[10], r[11] = f"q{i}", qt, obj, ts(day), ts(day)
+        rows.append(tuple(r))
+    from decimal import Decimal
+    rows = [r[:14] + (Decimal("0"),) for r in rows]
+    statements = spark.createDataFrame(rows, schemas.schema("statement_log"))
+    got = {(r.principal_name, r.reached_object, r.grant_mode)
+           for r in gov.future_grants_audit_report(grants, statements).collect()}
+    assert ("R1", "db.s.old_t", "ALL") in got and ("u1", "db.s.old_t", "ALL") in got
+    assert ("R1", "db.s.new_v", "FUTURE") in got
+    assert not any(o in ("db.s.new_t", "db.s.old_v") for _, o, _ in got)
