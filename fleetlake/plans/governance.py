@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 from fleetlake.functions import masks
 from fleetlake.functions.dates import as_of_date, calendar_years_between
 from fleetlake.operators.graph import transitive_closure
-from fleetlake.plans.orders import loyalty_metrics_view, orders_dated_view, \
-    ORDERS_VIEW_COLUMNS
+from fleetlake.plans.orders import ORDERS_VIEW_COLUMNS, ORDERS_VIEW_SQL, loyalty_metrics_view, \
+    orders_dated_view
 from fleetlake.session import work_dir
 from fleetlake.sources.tables import Tables
 
@@ -580,3 +580,7 @@ us AS (SELECT obj_role AS name, COUNT(DISTINCT grantee_name) AS n FROM m
 SELECT ev.name, ev.grant_events, COALESCE(us.n, 0) AS granted_to_users
 FROM ev LEFT JOIN us ON us.name = ev.name WHERE ev.name LIKE '%POS%'
 """
+
+GOVERNED_ORDERS_EXPORT_SQL = "SELECT CAST(o.order_ts AS DATE) AS date, o.* FROM ({}) o".format(
+    ORDERS_VIEW_SQL.replace("LEFT JOIN customer_loyalty c",
+                            f"LEFT JOIN ({_VISIBLE_MASKED}) c"))

@@ -229,3 +229,18 @@ def attach_external_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect): the attached table returns the weather rows unchanged.
 ATTACH_EXTERNAL_WEATHER_SQL = "SELECT * FROM weather_day"
+
+#: Published views with their column counts; only analytics views carry comments.
+PUBLISH_LAYERED_VIEWS_SQL = """
+SELECT * FROM (VALUES
+  ('harmonized', 'orders_v', 32, false),
+  ('harmonized', 'customer_loyalty_metrics_v', 9, false),
+  ('harmonized', 'menu_v', 15, false),
+  ('harmonized', 'daily_weather_v', 10, false),
+  ('analytics', 'orders_v', 33, true),
+  ('analytics', 'customer_loyalty_metrics_v', 9, true),
+  ('analytics', 'menu_v', 14, true),
+  ('analytics', 'daily_city_metrics_v', 9, true),
+  ('analytics', 'orders_poi_v', 42, true))
+  AS v(layer, view_name, column_count, has_comment)
+"""

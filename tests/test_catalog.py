@@ -25,7 +25,7 @@ def test_published_views_equal_the_dataframe_views(spark, odd_dir):
     _same(spark.table("analytics.daily_city_metrics_v"), weather.daily_city_metrics_view(t))
     _same(spark.table("analytics.orders_poi_v"), geo.orders_poi_view(t))
     rerun = catalog.publish_layered_views(spark, odd_dir)
-    assert rerun.count() == 9
+    assert_same(rerun, odd_dir, catalog.PUBLISH_LAYERED_VIEWS_SQL)
 
 
 def test_attach_and_detach_weather(spark, odd_dir):

@@ -17,6 +17,7 @@ CASES = [
     (gov.role_closure, gov.ROLE_CLOSURE_SQL, False),
     (gov.privilege_audit, gov.PRIVILEGE_AUDIT_SQL, False),
     (gov.role_listing, gov.ROLE_LISTING_SQL, False),
+    (gov.governed_orders_export, gov.GOVERNED_ORDERS_EXPORT_SQL, False),
 ]
 
 
