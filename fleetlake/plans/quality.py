@@ -309,3 +309,38 @@ SELECT '{table}' AS table_name, '{",".join(keys)}' AS key_columns,
 
 KEY_UNIQUENESS_REPORT_SQL = "\nUNION ALL".join(
     _key_sql(name, keys) for name, keys in schemas.TABLE_KEYS.items())
+
+DESCRIBE_COLUMNS_SQL = """
+SELECT table_name, column_name,
+       CASE lower(data_type) WHEN 'varchar' THEN 'string' WHEN 'timestamp' THEN 'timestamp_ntz'
+                             WHEN 'integer' THEN 'int' ELSE lower(data_type) END AS data_type,
+       CAST(ordinal_position AS INTEGER) AS ordinal, true AS nullable
+FROM information_schema.columns
+WHERE table_name IN ({})
+""".format(", ".join(f"'{t}'" for t in schemas.TABLE_KEYS))
+
+_SQL_MONEY = r"^[+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4})$"
+_SQL_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+
+
+def _sql_readable(col: str, pattern: str) -> str:
+    return (f"({col} IS NULL OR trim({col}, ' ') = '' "
+            f"OR regexp_full_match(trim({col}, ' '), '{pattern}'))")
+
+
+def _sql_money(col: str) -> str:
+    return (f"CASE WHEN {col} IS NULL OR trim({col}, ' ') = '' THEN NULL "
+            f"ELSE CAST(trim({col}, ' ') AS DECIMAL(38,4)) END")
+
+
+CONFORM_ORDER_HEADER_SQL = f"""
+SELECT order_id, order_ts, upper(trim(order_currency, ' ')) AS order_currency,
+       {_sql_money('order_tax_amount')} AS tax_amount,
+       {_sql_money('order_discount_amount')} AS discount_amount,
+       CASE WHEN served_ts IS NULL OR trim(served_ts, ' ') = '' THEN NULL
+            ELSE trim(served_ts, ' ') END AS served_time
+FROM order_header
+WHERE {_sql_readable('order_tax_amount', _SQL_MONEY)}
+  AND {_sql_readable('order_discount_amount', _SQL_MONEY)}
+  AND {_sql_readable('served_ts', _SQL_CLOCK)}
+"""

@@ -18,6 +18,8 @@ CASES = [
     (quality.orphan_order_lines, quality.ORPHAN_ORDER_LINES_SQL, False),
     (quality.check_declared_lengths, quality.CHECK_DECLARED_LENGTHS_SQL, False),
     (quality.key_uniqueness_report, quality.KEY_UNIQUENESS_REPORT_SQL, False),
+    (quality.describe_columns, quality.DESCRIBE_COLUMNS_SQL, False),
+    (quality.conform_order_header, quality.CONFORM_ORDER_HEADER_SQL, False),
 ]
 
 
