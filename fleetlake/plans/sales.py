@@ -253,6 +253,48 @@ def member_rfm(spark: SparkSession, data_dir: str,
     return member_rfm_report(orders_dated_view(Tables(spark, data_dir)), as_of)
 
 
+def _city_orders(headers: DataFrame, trucks: DataFrame, *cols: str) -> DataFrame:
+    """Distinct orders with their truck's city (rows equal in order_id are copies)."""
+    orders = headers.select("order_id", "truck_id", "order_ts", "order_total", *cols).distinct()
+    return orders.join(trucks.select("truck_id", "primary_city"), "truck_id")
+
+
+def discount_effect_report(headers: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Orders and order totals per city, month and discount code ('none' without one)."""
+    orders = _city_orders(headers, trucks, "discount_id")
+    code = F.coalesce(F.nullif(F.trim("discount_id"), F.lit("")), F.lit("none"))
+    return (
+        orders.groupBy("primary_city", month_label("order_ts").alias("month"),
+                       code.alias("discount_code"))
+        .agg(F.count(F.lit(1)).alias("order_count"),
+             F.sum("order_total").alias("order_total_sum"))
+    )
+
+
+def discount_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: orders and totals with and without each discount code, per city and month."""
+    t = Tables(spark, data_dir)
+    return discount_effect_report(t.order_header, t.truck)
+
+
+def channel_mix_report(headers: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Orders and totals per city, month and order channel, with the channel's share."""
+    orders = _city_orders(headers, trucks, "order_channel")
+    per_channel = orders.groupBy("primary_city", month_label("order_ts").alias("month"),
+                                 "order_channel") \
+        .agg(F.count(F.lit(1)).alias("order_count"), F.sum("order_total").alias("order_total_sum"))
+    month_total = Window.partitionBy("primary_city", "month")
+    # the window holds one row per channel of one city-month
+    return per_channel.withColumn(
+        "order_share", F.col("order_count") / F.sum("order_count").over(month_total))
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: the share of orders per channel (POS, online, app), per city and month."""
+    t = Tables(spark, data_dir)
+    return channel_mix_report(t.order_header, t.truck)
+
+
 _OD = f"({ORDERS_DATED_VIEW_SQL})"
 
 # Reference SQL (DuckDB dialect) for the exact reports.
@@ -339,3 +381,28 @@ SELECT customer_id, MAX(date) AS last_order_date,
        COUNT(DISTINCT order_id) AS frequency, SUM(price) AS monetary
 FROM {_OD} o WHERE customer_id IS NOT NULL GROUP BY customer_id
 """
+
+_CITY_ORDERS_SQL = """
+SELECT h.*, t.primary_city
+FROM (SELECT DISTINCT order_id, truck_id, order_ts, order_total, {cols} FROM order_header) h
+JOIN truck t ON t.truck_id = h.truck_id
+"""
+
+DISCOUNT_EFFECT_SQL = f"""
+SELECT primary_city, strftime(order_ts, '%Y-%m') AS month,
+       COALESCE(NULLIF(trim(discount_id, ' '), ''), 'none') AS discount_code,
+       COUNT(*) AS order_count, SUM(order_total) AS order_total_sum
+FROM ({_CITY_ORDERS_SQL.format(cols="discount_id")}) o
+GROUP BY primary_city, strftime(order_ts, '%Y-%m'),
+         COALESCE(NULLIF(trim(discount_id, ' '), ''), 'none')
+"""
+
+CHANNEL_MIX_SQL = f"""
+WITH g AS (
+  SELECT primary_city, strftime(order_ts, '%Y-%m') AS month, order_channel,
+         COUNT(*) AS order_count, SUM(order_total) AS order_total_sum
+  FROM ({_CITY_ORDERS_SQL.format(cols="order_channel")}) o
+  GROUP BY primary_city, strftime(order_ts, '%Y-%m'), order_channel)
+SELECT *, order_count / SUM(order_count) OVER (PARTITION BY primary_city, month) AS order_share
+FROM g
+"""

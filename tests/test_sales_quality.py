@@ -14,6 +14,8 @@ CASES = [
     (sales.member_sales_share, sales.MEMBER_SALES_SHARE_SQL, False),
     (sales.sales_by_hour, sales.SALES_BY_HOUR_SQL, False),
     (sales.member_rfm, sales.MEMBER_RFM_SQL, False),
+    (sales.discount_effect, sales.DISCOUNT_EFFECT_SQL, False),
+    (sales.channel_mix, sales.CHANNEL_MIX_SQL, False),
     (quality.order_amount_reconciliation, quality.ORDER_AMOUNT_RECONCILIATION_SQL, False),
     (quality.orphan_order_lines, quality.ORPHAN_ORDER_LINES_SQL, False),
     (quality.check_declared_lengths, quality.CHECK_DECLARED_LENGTHS_SQL, False),
