@@ -58,13 +58,30 @@ def normalize(rows, places: int = 6) -> Counter:
     return Counter(tuple(_norm(v, places) for v in row) for row in rows)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _tolerant_equal(got: Counter, want: Counter) -> bool:
+    """Multisets equal up to float noise (values straddling a rounding step)."""
+    a, b = sorted(got.elements(), key=repr), sorted(want.elements(), key=repr)
+    if len(a) != len(b):
+        return False
+    coarse = lambda rows: sorted(rows, key=lambda r: repr(tuple(_norm(v, 2) for v in r)))
+    return all(_close(x, y) for x, y in zip(coarse(a), coarse(b)))
+
+
 def assert_same(spark_df, data_dir: str, sql: str, places: int = 6, ordered: bool = False):
     """Same column names, same multiset of rows (and order, if asked)."""
     cols, expected = duck_rows(data_dir, sql)
     actual = spark_df.collect()
     assert list(spark_df.columns) == cols, (spark_df.columns, cols)
     got, want = normalize(actual, places), normalize(expected, places)
-    if got != want:
+    if got != want and not _tolerant_equal(got, want):
         missing = list((want - got).elements())[:5]
         extra = list((got - want).elements())[:5]
         raise AssertionError(
