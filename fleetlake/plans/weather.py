@@ -4,7 +4,7 @@ Weather is third-party data per postal code and day; the company's cities
 have one or more postal codes.  ``daily_city_metrics_view`` aggregates both
 sides to one row per city and day before joining them, so sales are not
 multiplied by the number of postal codes (``daily_city_metrics_fanout``
-keeps that multiplication for compatibility).  The weather table has a
+keeps that multiplication, as a per-postal-code join computes it).  The weather table has a
 fixed size (cities x days), so every city-day table here is bounded however
 large the order history grows; the order lines are reduced map-side to
 city-day sums before they meet it.
