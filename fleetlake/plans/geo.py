@@ -123,6 +123,19 @@ def location_distances(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
     return _pairs(top, ordered=False).orderBy(*_pair_order())
 
 
+def lag_pairs_report(top: DataFrame) -> DataFrame:
+    """Ordered pairs kept when location_id_a differs from the previous row's location_id_b."""
+    order = Window.orderBy(*_pair_order())
+    # one window over the k * (k - 1) ordered pairs of the top list
+    return (
+        _pairs(top, ordered=True)
+        .withColumn("_prev_b", F.lag("location_id_b").over(order))
+        .where(F.col("location_id_a") != F.col("_prev_b"))
+        .drop("_prev_b")
+        .orderBy(*_pair_order())
+    )
+
+
 def location_distances_lag(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
                            year: int = DEFAULT_YEAR) -> DataFrame:
     """Job: ordered pairs kept only when they differ from the previous row's mirror.
@@ -130,15 +143,7 @@ def location_distances_lag(spark: SparkSession, data_dir: str, city: str = DEFAU
     This reproduces a pair filter that loses pairs (the first row always,
     others depending on ties); ``location_distances`` is the complete form.
     """
-    top = top_locations_report(Tables(spark, data_dir), city, year)
-    order = Window.orderBy(*_pair_order())
-    pairs = _pairs(top, ordered=True)
-    return (
-        pairs.withColumn("_prev_b", F.lag("location_id_b").over(order))
-        .where(F.col("location_id_a") != F.col("_prev_b"))
-        .drop("_prev_b")
-        .orderBy(*_pair_order())
-    )
+    return lag_pairs_report(top_locations_report(Tables(spark, data_dir), city, year))
 
 
 def _points(df: DataFrame) -> DataFrame:

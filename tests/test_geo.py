@@ -74,3 +74,12 @@ def test_distances_are_symmetric(spark, small_dir):
     d = {(r.location_id_a, r.location_id_b): r.geography_distance_kilometers for r in full}
     assert all(d[(a, b)] == d[(b, a)] for a, b in d)
     assert pairs.count() <= len(d) - 1
+
+
+def test_pair_forms_on_the_equator(spark):
+    top = spark.createDataFrame([(1, 0.0, 0.0), (2, 1.0, 0.0), (3, 3.0, 0.0)],
+                                "location_id long, longitude double, latitude double")
+    full = geo._pairs(top, ordered=False).collect()
+    assert sorted((r.location_id_a, r.location_id_b) for r in full) == [(1, 2), (1, 3), (2, 3)]
+    kept = {(r.location_id_a, r.location_id_b) for r in geo.lag_pairs_report(top).collect()}
+    assert (1, 2) not in kept and (2, 1) not in kept

@@ -141,3 +141,12 @@ def test_future_and_all_grants_reach_the_right_objects(spark):
     assert ("R1", "db.s.old_t", "ALL") in got and ("u1", "db.s.old_t", "ALL") in got
     assert ("R1", "db.s.new_v", "FUTURE") in got
     assert not any(o in ("db.s.new_t", "db.s.old_v") for _, o, _ in got)
+
+
+def test_calendar_year_age(spark):
+    import datetime as dt
+    from fleetlake.functions.dates import calendar_years_between
+    df = spark.createDataFrame([(dt.date(2000, 12, 31),), (None,)], "b date")
+    ages = [r[0] for r in df.select(calendar_years_between(F.col("b"),
+                                                           F.lit(dt.date(2001, 1, 1)))).collect()]
+    assert ages == [1, None]
