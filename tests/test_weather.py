@@ -35,3 +35,42 @@ def test_unit_conversions(spark):
                      units.inch_to_millimeter("i").alias("mm")).collect()
     assert [float(r.c) for r in rows] == [0.0, 100.0, -40.0]
     assert [float(r.mm) for r in rows] == [25.4, 0.0, 63.5]
+
+
+def test_fanout_counts_sales_once_per_weather_row(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from fleetlake.sources import schemas
+    from fleetlake.sources.tables import Tables
+
+    def frame(name, rows):
+        return spark.createDataFrame(rows, schemas.schema(name))
+
+    day = dt.date(2022, 2, 1)
+    ts = dt.datetime(2022, 2, 1, 12, 0)
+    t = Tables(spark, "/nonexistent", {
+        "country": frame("country", [(1, "Land", "LND", "LD", 10, "Town", "100")]),
+        "weather_day": frame("weather_day", [
+            ("1", "LD", "Town", day, Decimal("32.0"), Decimal("1.00"), Decimal("5.0")),
+            ("2", "LD", "Town", day, Decimal("212.0"), Decimal("0.00"), Decimal("7.0"))]),
+        "order_header": frame("order_header", [
+            (1, 1, 7.0, None, None, None, None, None, None, ts, None, "USD",
+             Decimal("30"), None, None, Decimal("30"))]),
+        "order_detail": frame("order_detail", [
+            (10, 1, 5, None, 1, Decimal("1"), Decimal("10"), Decimal("10"), None),
+            (11, 1, 5, None, 2, Decimal("1"), Decimal("20"), Decimal("20"), None)]),
+        "truck": frame("truck", [(1, 1, "Town", None, None, "Land", None, 0, 2010, "Ford", None,
+                                  0, 3, None)]),
+        "franchise": frame("franchise", [(3, "F", "L", None, None, None, None)]),
+        "pos_location": frame("pos_location", [(7, None, "loc", "Town", None, None, "Land")]),
+        "menu": frame("menu", [(1, 1, "T", "B", 5, "Item", "Main", None, None, None, "{}")]),
+        "customer_loyalty": frame("customer_loyalty", []),
+    })
+    plain = weather.daily_city_metrics_view(t).first()
+    fanned = weather.daily_city_metrics_view(t, fanout=True).first()
+    assert float(plain.daily_sales) == 30.0 and float(fanned.daily_sales) == 60.0
+    assert float(plain.avg_temperature_fahrenheit) == 122.0
+    assert float(plain.avg_temperature_celsius) == 50.0
+    assert float(plain.avg_precipitation_millimeters) == 12.7
+    assert float(plain.max_wind_speed_100m_mph) == 7.0
