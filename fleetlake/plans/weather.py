@@ -209,6 +209,23 @@ def zero_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_closure_candidates(spark: SparkSession, data_dir: str, wind_mph: float = 40.0,
+                               precipitation_in: float = 1.0) -> DataFrame:
+    """Job: city-days without sales whose weather explains a closure.
+
+    A zero-sales city-day is a candidate when its peak wind reaches
+    ``wind_mph`` or its mean precipitation reaches ``precipitation_in``;
+    reason names the measures that did (wind, rain or both).
+    """
+    days = zero_sales_days(spark, data_dir)
+    windy = F.coalesce(F.col("max_wind_speed_100m_mph") >= F.lit(wind_mph), F.lit(False))
+    wet = F.coalesce(F.col("avg_precipitation_inches") >= F.lit(precipitation_in), F.lit(False))
+    reason = F.when(windy & wet, "wind_and_rain").when(windy, "wind").when(wet, "rain")
+    return days.where(windy | wet).select(
+        "date", "city_name", "country_desc", "max_wind_speed_100m_mph",
+        "avg_precipitation_inches", reason.alias("reason"))
+
+
 def _pearson(y: str, x: str) -> Column:
     both = F.col(y).isNotNull() & F.col(x).isNotNull()
     yy, xx = F.when(both, F.col(y).cast("double")), F.when(both, F.col(x).cast("double"))
@@ -335,3 +352,14 @@ SELECT city_name, country_desc, COUNT(*) AS day_count,
             END AS corr_wind
 FROM m GROUP BY city_name, country_desc
 """
+
+WEATHER_CLOSURE_CANDIDATES_SQL = f"""
+SELECT date, city_name, country_desc, max_wind_speed_100m_mph, avg_precipitation_inches,
+       CASE WHEN COALESCE(max_wind_speed_100m_mph >= 40, false)
+                 AND COALESCE(avg_precipitation_inches >= 1, false) THEN 'wind_and_rain'
+            WHEN COALESCE(max_wind_speed_100m_mph >= 40, false) THEN 'wind'
+            ELSE 'rain' END AS reason
+FROM ({ZERO_SALES_DAYS_SQL}) z
+WHERE COALESCE(max_wind_speed_100m_mph >= 40, false)
+   OR COALESCE(avg_precipitation_inches >= 1, false)
+"""

@@ -14,6 +14,7 @@ CASES = [
     (weather.weather_unit_conversion, weather.WEATHER_UNIT_CONVERSION_SQL, False),
     (weather.zero_sales_days, weather.ZERO_SALES_DAYS_SQL, False),
     (weather.sales_weather_correlation, weather.SALES_WEATHER_CORRELATION_SQL, False),
+    (weather.weather_closure_candidates, weather.WEATHER_CLOSURE_CANDIDATES_SQL, False),
 ]
 
 
