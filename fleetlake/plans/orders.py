@@ -26,8 +26,16 @@ ORDERS_VIEW_COLUMNS = (
     "order_discount_amount", "order_total",
 )
 
-#: Partitions over which non-member orders are spread in the member join.
-NULL_KEY_SPREAD = 64
+#: Fewest salt values over which non-member orders are spread in the member join.
+NULL_KEY_MIN_SPREAD = 64
+
+
+def null_key_spread(spark: SparkSession) -> int:
+    """Salt values for NULL member keys: at least the join's shuffle partitions."""
+    conf = spark.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial) if initial else int(conf.get("spark.sql.shuffle.partitions"))
+    return max(NULL_KEY_MIN_SPREAD, partitions)
 
 CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phone_number",
                     "children_count", "gender", "marital_status")
@@ -63,8 +71,9 @@ def orders_view(t: Tables) -> DataFrame:
     # Non-member orders (NULL customer id) never match a member but would all
     # hash to one partition of the member join; a salt spreads them out.
     # Members carry salt 0, which every member order also has.
+    spread = null_key_spread(t.spark)
     salt = F.when(F.col("h_customer_id").isNull(),
-                  F.pmod(F.xxhash64("order_id"), F.lit(NULL_KEY_SPREAD))).otherwise(F.lit(0))
+                  F.pmod(F.xxhash64("order_id"), F.lit(spread))).otherwise(F.lit(0))
     members = members.withColumn("_m_salt", F.lit(0).cast("long"))
     headers = (
         h.join(trucks, "truck_id")
