@@ -76,9 +76,12 @@ def order_amount_reconciliation_report(headers: DataFrame, lines: DataFrame) ->
 
     Lines are made distinct over the projected columns: rows equal in
     ``order_detail_id`` are copies, so this equals distinct whole rows.
+    Hash-partitioning the lines on ``order_id`` first serves the distinct,
+    the per-order sum and the join, so the lines are shuffled once.
     """
     per_order = (
-        lines.select("order_detail_id", "order_id", "price").distinct()
+        lines.select("order_detail_id", "order_id", "price").repartition("order_id")
+        .distinct()
         .groupBy("order_id")
         .agg(F.sum("price").alias("lines_sum"), F.count(F.lit(1)).alias("n_lines"))
     )
