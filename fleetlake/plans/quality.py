@@ -86,7 +86,7 @@ def order_amount_reconciliation_report(headers: DataFrame, lines: DataFrame) ->
         .agg(F.sum("price").alias("lines_sum"), F.count(F.lit(1)).alias("n_lines"))
     )
     amounts = headers.where(F.col("order_amount").isNotNull()) \
-        .select("order_id", "order_amount").distinct()
+        .select("order_id", "order_amount").repartition("order_id").distinct()
     return (
         amounts.join(per_order, "order_id", "left")
         .select("order_id", "order_amount",
