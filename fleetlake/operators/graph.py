@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fleetlake.session import checkpoint_root
 
 
-def transitive_closure(start: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def transitive_closure(start: DataFrame, edges: DataFrame) -> DataFrame:
     """Pairs reachable through chains of edges, with the shortest chain length.
 
     ``start`` holds ``(src_kind, src, dst, depth)`` rows of length 1 (a
@@ -30,7 +30,9 @@ def transitive_closure(start: DataFrame, edges: DataFrame, max_rounds: int = 64)
     seen = start.where(not_self).groupBy(*keys).agg(F.min("depth").alias("depth")).checkpoint()
     frontier = seen
     step = edges.select(F.col("src").alias("_via"), F.col("dst").alias("_next")).distinct()
-    for _ in range(max_rounds):
+    # each round adds only pairs never seen before and pairs are finite, so
+    # the loop ends; it runs as many rounds as the longest shortest chain
+    while True:
         candidates = (
             frontier.join(step, F.col("dst") == F.col("_via"))
             .select("src_kind", "src", F.col("_next").alias("dst"),

@@ -536,7 +536,7 @@ walk(grantee_kind, grantee_name, role_name, depth) AS (
   UNION
   SELECT w.grantee_kind, w.grantee_name, e.role_name, w.depth + 1
   FROM walk w JOIN edges e ON e.grantee_kind = 'ROLE' AND e.grantee_name = w.role_name
-  WHERE w.depth < 64)
+  WHERE w.depth < (SELECT COUNT(DISTINCT role_name) + 1 FROM edges))
 SELECT grantee_kind, grantee_name, role_name, CAST(MIN(depth) AS INTEGER) AS depth
 FROM walk WHERE NOT (grantee_kind = 'ROLE' AND grantee_name = role_name)
 GROUP BY grantee_kind, grantee_name, role_name
