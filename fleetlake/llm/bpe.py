@@ -17,7 +17,7 @@ import heapq
 import os
 import sys
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache
 from math import inf
 
@@ -31,9 +31,9 @@ from fleetlake.llm.common import read
 from fleetlake.llm.transducer import Transducer
 
 #: Distinct pieces whose tokens a worker keeps.
-CACHED_PIECES = 300_000
+CACHED_PIECES = 200_000
 #: Characters that are cut into pieces at once; a longer text goes alone.
-SLICE_CHARS = 1_500_000
+SLICE_CHARS = 400_000
 #: Bytes above which a piece is merged with a queue.
 LONG_PIECE = 1_000
 
@@ -198,7 +198,7 @@ def codec(rank_file: bytes) -> Codec:
     return _codecs[rank_file]
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str]]:
+def slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
     """The texts in order, in lists of bounded size; a null text is an empty one."""
     part: list[str] = []
     size = 0
@@ -230,7 +230,7 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", restore: bool
         own = codec(rank_file)
         for batch in batches:
             at = 0
-            for part in slices(batch.column(text).to_pylist()):
+            for part in slices(t.as_py() for t in batch.column(text)):
                 packed = own.encode(part)
                 ids = np.frombuffer(b"".join(packed), np.int32)
                 bounds = np.cumsum([0] + [len(p) // 4 for p in packed])
@@ -244,6 +244,7 @@ def encode(docs: DataFrame, rank_file: bytes, text: str = "text", restore: bool
                     out.append(pa.array([own.decode(x) for x in each], pa.binary()))
                 at += len(part)
                 yield pa.RecordBatch.from_arrays(out, [*kept, *made])
+        pa.default_memory_pool().release_unused()  # the worker may idle while other stages need the memory
 
     return docs.select(*kept, text).mapInArrow(run, schema)
 

@@ -81,7 +81,7 @@ def token_count(text: Column, tokenizer_json: bytes) -> Column:
     @F.arrow_udf("long")
     def count(texts: pa.Array) -> pa.Array:
         own = compiled(tokenizer_json)
-        parts = [own.count(part) for part in slices(texts.to_pylist())]
+        parts = [own.count(part) for part in slices(t.as_py() for t in texts)]
         return pa.array(np.concatenate(parts) if parts else [], pa.int64())
 
     return count(text)
