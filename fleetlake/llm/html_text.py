@@ -32,7 +32,7 @@ TOKEN = re.compile(
     r"|<(?P<raw>script|style|noscript|template|title|textarea|select|svg|math|iframe|object|video|audio|canvas)\b"
     r".*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^\"'>])*+|[^>]*)>"
-    r"|<[!?/][^>]*>", re.I | re.S)
+    r"|<[!?/a-z][^>]*(?:>|\Z)", re.I | re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())

@@ -4,8 +4,8 @@ A host's menus, notices and licence lines recur in many of its documents.
 Lines are normalised and hashed, and for each host the distinct documents that
 hold a line are counted.  Lines above the limit are boilerplate and are removed;
 a document left with too little text is rejected.  Copies of one document count
-once: a document is told from others by its smallest line hash, which copies
-and near copies share.
+once: a document is told from others by the smallest hash of its other lines,
+which copies and near copies share.
 
 The rules are DataFrame expressions over one row at a time, save the line
 counts, which are combined before they are shuffled.  A null or empty text has
@@ -82,11 +82,14 @@ def boilerplate(docs: DataFrame, text: str = "text", host: str = "source", share
     so the result is small however many documents there are.
     """
     hashes = F.array_distinct(F.transform(lines(F.col(text)), line_hash))
-    held = (docs.select(F.col(host).alias("host"), hashes.alias("hashes"))
-            .select("host", F.array_min("hashes").alias("document"), F.explode("hashes").alias("line"))
-            .distinct())
+    rows = docs.select(F.col(host).alias("host"), F.sort_array(hashes).alias("hashes"))
+    first, second = F.get("hashes", F.lit(0)), F.get("hashes", F.lit(1))
+    held = (rows.select("host", first.alias("first"), second.alias("second"), F.explode("hashes").alias("line"))
+            .withColumn("leads", F.col("line") == F.col("first"))
+            .groupBy("host", "line", F.when(F.col("leads"), F.col("second")).otherwise(F.col("first")).alias("document"))
+            .agg(F.max("leads").alias("leads")))
     counted = stored(held.groupBy("host", "line").agg(
-        F.count("*").alias("documents"), F.max(F.col("line") == F.col("document")).alias("leads")), "lines")
+        F.count("*").alias("documents"), F.max("leads").alias("leads")), "lines")
     all_of = counted.groupBy(F.col("host").alias("_host")).agg(F.count_if("leads").alias("all"))
     return (counted.where(F.col("documents") >= least)
             .join(all_of, F.col("host").eqNullSafe(F.col("_host")))
