@@ -84,7 +84,7 @@ def polygon_coordinates(text: Column | str) -> tuple[Column, Column, Column]:
     """(valid, x array, y array) of ``POLYGON ((x y, ...))`` text."""
     t = _c(text)
     pair = rf"{NUMBER}\s+{NUMBER}"
-    shape = rf"(?i)^\s*POLYGON\s*\(\s*\(\s*{pair}(?:\s*,\s*{pair})*\s*\)\s*\)\s*$"
+    shape = rf"(?i)^\s*POLYGON\s*\(\s*\(\s*{pair}(?:\s*,\s*{pair})*+\s*\)\s*\)\s*$"
     valid = t.rlike(shape)
     capture = rf"({NUMBER})\s+({NUMBER})"
     xs = F.transform(F.regexp_extract_all(t, F.lit(capture), 1), lambda v: v.cast("double"))

@@ -51,4 +51,4 @@ MASKS = {
 
 
 def is_exempt(role: str) -> bool:
-    return role.strip().upper() in EXEMPT_ROLES
+    return role.upper() in EXEMPT_ROLES

@@ -8,7 +8,7 @@ log row for the name decides which.  This gives
 * clone without copying (a second name pointing at the same folder),
 * reads "as of just before statement X" (the previous version in the log),
 * restore (write that older version again as a new version),
-* swap (two pointer changes) and drop / undrop (the folder is kept).
+* swap (both changes in one write) and drop / undrop (the folder is kept).
 
 Data is written before the log row that refers to it, and no version is
 ever overwritten or removed, so a failed job leaves the previous state
@@ -85,12 +85,16 @@ class VersionStore:
         return store
 
     def _log(self, table: str, query_type: str, text: str, path: str | None) -> LogEntry:
-        entry = LogEntry(len(self.entries) + 1, str(uuid.uuid4()), text, self.user, query_type,
-                         dt.datetime.now(), table, path)
-        self.spark.createDataFrame([tuple(entry.__dict__.values())], LOG_SCHEMA) \
+        return self._log_all([(table, path)], query_type, text)[0]
+
+    def _log_all(self, changes: list[tuple[str, str | None]], query_type: str, text: str) -> list[LogEntry]:
+        """Record the changes of one statement in one file: all of them or none."""
+        made = [LogEntry(len(self.entries) + 1 + i, str(uuid.uuid4()), text, self.user, query_type,
+                         dt.datetime.now(), table, path) for i, (table, path) in enumerate(changes)]
+        self.spark.createDataFrame([tuple(e.__dict__.values()) for e in made], LOG_SCHEMA) \
             .coalesce(1).write.mode("append").parquet(self.log_dir)
-        self.entries.append(entry)
-        return entry
+        self.entries.extend(made)
+        return made
 
     def _write(self, table: str, df: DataFrame) -> str:
         path = f"{self.root}/versions/{table}/{uuid.uuid4().hex}"
@@ -192,7 +196,7 @@ class VersionStore:
         """Exchange two names, rows and schemas together (two pointer changes)."""
         pa, pb = self.current_path(a), self.current_path(b)
         text = f"ALTER TABLE {a} SWAP WITH {b}"
-        return self._log(a, "ALTER_TABLE_SWAP", text, pb), self._log(b, "ALTER_TABLE_SWAP", text, pa)
+        return tuple(self._log_all([(a, pb), (b, pa)], "ALTER_TABLE_SWAP", text))
 
     def drop(self, table: str, if_exists: bool = False) -> LogEntry | None:
         """Remove the name; its data stays recoverable with ``undrop``."""

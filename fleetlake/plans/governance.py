@@ -26,7 +26,7 @@ from fleetlake.operators.graph import transitive_closure
 from fleetlake.plans.orders import ORDERS_VIEW_COLUMNS, ORDERS_VIEW_SQL, loyalty_metrics_view, \
     orders_dated_view
 from fleetlake.session import work_dir
-from fleetlake.sources.tables import Tables
+from fleetlake.sources.tables import Tables, table_path
 
 DEFAULT_ROLE = "POS_TEST_ROLE"
 DEFAULT_CITY = "Fenzitor"
@@ -82,8 +82,8 @@ def drop_tag(tags: DataFrame, tag_name: str) -> DataFrame:
 def column_tag_report(spark: SparkSession, data_dir: str, tags: DataFrame | None = None
                       ) -> DataFrame:
     """Job: tags set on the customer table's existing columns, with their values."""
-    customers = Tables(spark, data_dir).customer_loyalty
-    columns = spark.createDataFrame([(c,) for c in customers.columns], "column_name string")
+    stored = spark.read.parquet(table_path(data_dir, "customer_loyalty")).columns
+    columns = spark.createDataFrame([(c,) for c in stored], "column_name string")
     tags = tags if tags is not None else tag_table(spark)
     return tags.join(F.broadcast(columns), "column_name", "left_semi").select(
         "tag_database", "tag_schema", "tag_name", "column_name", "tag_value")
@@ -138,7 +138,7 @@ def row_policy_view(customers: DataFrame, role: str, mapping: DataFrame,
     """
     if masks.is_exempt(role):
         return customers
-    cities = (mapping.where(F.upper(F.trim("role")) == role.strip().upper())
+    cities = (mapping.where(F.upper("role") == role.upper())
               .select(F.col("city_permissions").alias("_city")).distinct())
     return customers.join(F.broadcast(cities), F.col(column) == F.col("_city"), "left_semi")
 

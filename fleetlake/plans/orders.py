@@ -70,11 +70,13 @@ def orders_view(t: Tables) -> DataFrame:
 
     # Non-member orders (NULL customer id) never match a member but would all
     # hash to one partition of the member join; a salt spreads them out.
-    # Members carry salt 0, which every member order also has.
+    # Members carry salt 0, which every member order also has; it is derived from
+    # the id, as the optimizer would drop a constant from the shuffle keys.
     spread = null_key_spread(t.spark)
     salt = F.when(F.col("h_customer_id").isNull(),
                   F.pmod(F.xxhash64("order_id"), F.lit(spread))).otherwise(F.lit(0))
-    members = members.withColumn("_m_salt", F.lit(0).cast("long"))
+    members = members.withColumn("_m_salt", F.when(
+        F.col("customer_id").isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
     headers = (
         h.join(trucks, "truck_id")
         .join(franchise, F.col("t_franchise_id") == F.col("f_franchise_id"))

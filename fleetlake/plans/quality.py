@@ -8,6 +8,7 @@ header's text fields into typed values with a quarantine for the rest.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,12 +133,12 @@ def check_declared_lengths(spark: SparkSession, data_dir: str,
                            report_dir: str | None = None) -> DataFrame:
     """Job: per length-limited column, the values over the limit.
 
-    The report is written as Parquet to ``report_dir/length_report`` (beside
-    the typed tables; an existing report is never replaced), or to a new
+    The report is written as Parquet to a new folder ``length_report-<id>`` in
+    ``report_dir`` (beside the typed tables), or to a new
     folder under the shared checkpoint folder, and read back from there.
     """
     report = declared_lengths_report(Tables(spark, data_dir))
-    target = f"{report_dir.rstrip('/')}/length_report" if report_dir \
+    target = f"{report_dir.rstrip('/')}/length_report-{uuid.uuid4().hex[:12]}" if report_dir \
         else work_dir(spark, "length-report")
     report.coalesce(1).write.mode("errorifexists").parquet(target)
     return spark.read.schema(report.schema).parquet(target)
@@ -146,11 +147,11 @@ def check_declared_lengths(spark: SparkSession, data_dir: str,
 def key_uniqueness(df: DataFrame, table: str, keys: tuple[str, ...]) -> DataFrame:
     """Rows, NULL keys, distinct and repeated keys, and distinct rows of one table.
 
-    One scan and two shuffles: rows are grouped on all columns (NULLs equal),
-    giving distinct rows with their multiplicities; those are grouped on the
+    One scan and one shuffle of whole rows, on the key, which serves both
+    groupings: rows are grouped on all columns (NULLs equal), giving distinct rows with their multiplicities; those are grouped on the
     key; a final global aggregate over the per-key rows gives the report.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    counted = df.repartition(*keys).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
     null_key = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys])
     per_key = counted.groupBy(*keys).agg(
         F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
@@ -192,8 +193,8 @@ def describe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, DESCRIBE_SCHEMA)
 
 
-_MONEY = r"^[+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4})$"
-_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_MONEY = r"^[+-]?([0-9]+(\.[0-9]{1,4})?|\.[0-9]{1,4})\z"
+_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _TEXT_FIELDS = ("order_tax_amount", "order_discount_amount", "served_ts")
 
 

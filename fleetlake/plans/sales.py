@@ -56,14 +56,15 @@ def sales_by_brand_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def franchise_sales_report(orders_dated: DataFrame) -> DataFrame:
-    return (
-        orders_dated.groupBy("franchise_id", "franchisee_first_name", "franchisee_last_name",
-                             F.year("date").alias("year"))
-        .agg(F.sum("price").alias("total_sales"),
-             F.count_distinct("order_id").alias("order_count"),
-             F.count_distinct("truck_id").alias("truck_count"),
-             F.max("franchise_flag").alias("franchise_flag_max"))
-    )
+    """Orders, then trucks, are reduced to a row each, so nothing is counted distinct."""
+    keys = ["franchise_id", "franchisee_first_name", "franchisee_last_name", "year"]
+    per_order = orders_dated.groupBy(*keys[:3], F.year("date").alias("year"), "truck_id", "order_id").agg(
+        F.sum("price").alias("sales"), F.max("franchise_flag").alias("flag"))
+    per_truck = per_order.groupBy(*keys, "truck_id").agg(
+        F.sum("sales").alias("sales"), F.count("order_id").alias("orders"), F.max("flag").alias("flag"))
+    return per_truck.groupBy(*keys).agg(
+        F.sum("sales").alias("total_sales"), F.sum("orders").alias("order_count"),
+        F.count("truck_id").alias("truck_count"), F.max("flag").alias("franchise_flag_max"))
 
 
 def franchise_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,16 +75,17 @@ def franchise_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def menu_item_margin_report(orders: DataFrame, menu: DataFrame) -> DataFrame:
     """Units, revenue, cost and margin per item; each line meets every menu row of its item.
 
-    The menu is a fixed-size dimension, so the join is a broadcast hash join
-    chosen by the optimizer from its size; the lines are never shuffled for it.
+    Lines are summed per item first, so the join sees one row per item.
     """
     costs = menu.select(F.col("menu_item_id").alias("m_item"), "cost_of_goods_usd")
-    pairs = orders.join(costs, F.col("menu_item_id") == F.col("m_item"))
+    items = orders.groupBy("menu_item_id", "menu_item_name").agg(
+        F.sum("quantity").alias("sold"), F.sum("price").alias("paid"))
+    pairs = items.join(costs, F.col("menu_item_id") == F.col("m_item"))
     return (
         pairs.groupBy("menu_item_id", "menu_item_name")
-        .agg(F.sum("quantity").alias("units"),
-             F.sum("price").alias("revenue"),
-             F.sum(F.col("quantity") * F.col("cost_of_goods_usd")).cast("decimal(38,4)")
+        .agg(F.sum("sold").cast(items.schema["sold"].dataType).alias("units"),
+             F.sum("paid").alias("revenue"),
+             F.sum(F.col("sold") * F.col("cost_of_goods_usd")).cast("decimal(38,4)")
              .alias("cost"))
         .withColumn("gross_margin", (F.col("revenue") - F.col("cost")).cast("decimal(38,4)"))
     )
@@ -96,13 +98,15 @@ def menu_item_margin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def truck_daily_sales_report(orders_dated: DataFrame) -> DataFrame:
-    member_order = F.when(F.col("customer_id").isNotNull(), F.col("order_id"))
+    """Lines are first reduced to a row per order, so orders need no distinct counts."""
+    keys = ["truck_id", "date", "primary_city"]
+    per_order = orders_dated.groupBy(*keys, "order_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("price").alias("order_sales"),
+        F.max(F.col("customer_id").isNotNull()).alias("member"))
     return (
-        orders_dated.groupBy("truck_id", "date", "primary_city")
-        .agg(F.count(F.lit(1)).alias("line_count"),
-             F.count_distinct("order_id").alias("order_count"),
-             F.sum("price").alias("sales"),
-             F.count_distinct(member_order).alias("member_orders"))
+        per_order.groupBy(*keys)
+        .agg(F.sum("lines").alias("line_count"), F.count("order_id").alias("order_count"),
+             F.sum("order_sales").alias("sales"), F.count_if("member").alias("member_orders"))
         .select("truck_id", "date", "primary_city", "line_count", "order_count", "sales",
                 "member_orders")
     )
@@ -406,3 +410,39 @@ WITH g AS (
 SELECT *, order_count / SUM(order_count) OVER (PARTITION BY primary_city, month) AS order_share
 FROM g
 """
+
+
+def truck_utilisation_report(headers: DataFrame) -> DataFrame:
+    """Hours per truck and calendar day that at least one of its shifts covers.
+
+    A shift that ends earlier than it starts passes midnight and is split
+    there.  Within a day, each interval adds what lies beyond the furthest
+    end of those that start before it, so overlaps count once.
+    """
+    def seconds(column: str):
+        clock = F.trim(F.col(column))
+        part = lambda i: F.split_part(clock, F.lit(":"), F.lit(i)).cast("int")
+        valid = clock.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
+        return F.when(valid, part(1) * 3600 + part(2) * 60 + part(3))
+
+    day = F.to_date("order_ts")
+    ordered_at = F.hour("order_ts") * 3600 + F.minute("order_ts") * 60 + F.second("order_ts")
+    shifts = headers.select("truck_id", day.alias("day"), seconds("shift_start_time").alias("a"),
+                            seconds("shift_end_time").alias("b"), ordered_at.alias("at")) \
+        .where(F.col("a") != F.col("b")) \
+        .select("truck_id", F.when((F.col("b") < F.col("a")) & (F.col("at") < F.col("b")),
+                                   F.date_sub("day", 1)).otherwise(F.col("day")).alias("day"), "a", "b").distinct()
+    span = lambda date, a, b: F.struct(date.alias("date"), a.alias("a"), b.alias("b"))
+    night = F.array(span(F.col("day"), F.col("a"), F.lit(86400)),
+                    span(F.date_add("day", 1), F.lit(0), F.col("b")))
+    spans = shifts.select("truck_id", F.inline(F.when(F.col("b") < F.col("a"), night).otherwise(
+        F.array(span(F.col("day"), F.col("a"), F.col("b")))))).where("a < b")
+    before = Window.partitionBy("truck_id", "date").orderBy("a", "b").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest(F.lit(0), F.col("b") - F.greatest("a", F.coalesce(F.max("b").over(before), F.lit(0))))
+    return (spans.withColumn("new", new).groupBy("truck_id", "date")
+            .agg((F.sum("new") / 3600.0).cast("double").alias("active_hours")))
+
+
+def truck_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: active shift hours per truck and day."""
+    return truck_utilisation_report(Tables(spark, data_dir).order_header)

@@ -76,7 +76,7 @@ def statement_timeouts_report(statements: DataFrame,
             .otherwise(F.lit(acc_queue))
         rows = statements
     else:
-        rows = statements.join(F.broadcast(warehouse_limits), "warehouse_name", "left")
+        rows = statements.join(warehouse_limits, "warehouse_name", "left")
         run_limit = F.least(F.col("run_limit_s"), F.lit(acc_run))
         queue_limit = F.least(F.col("queue_limit_s"), F.lit(acc_queue))
     run_breach = F.col("execution_time_ms") > run_limit * 1000

@@ -8,7 +8,6 @@ session without one gets a fresh private folder, so tests and laptops work.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,11 +63,3 @@ def local_path(uri: str) -> str:
     if uri.startswith("file:"):
         return uri[len("file:"):]
     return uri
-
-
-def ensure_dir(uri: str) -> str:
-    """Create a local folder (no-op for remote URIs, which Spark creates)."""
-    path = local_path(uri)
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return uri

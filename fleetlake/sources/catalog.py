@@ -53,7 +53,9 @@ JOIN raw_pos.truck t ON t.truck_id = h.truck_id
 JOIN raw_pos.menu m ON m.menu_item_id = d.menu_item_id
 JOIN raw_pos.franchise f ON f.franchise_id = t.franchise_id
 JOIN raw_pos.location l ON CAST(l.location_id AS DOUBLE) = h.location_id
-LEFT JOIN raw_customer.customer_loyalty c ON c.customer_id = h.customer_id"""),
+LEFT JOIN (SELECT *, IF(customer_id IS NULL, -1L, 0L) AS salt FROM raw_customer.customer_loyalty) c
+  ON c.customer_id = h.customer_id
+  AND c.salt = IF(h.customer_id IS NULL, pmod(xxhash64(h.order_id), 1024L), 0L)"""),
     ("harmonized", "customer_loyalty_metrics_v", None, """
 SELECT c.customer_id, c.city, c.country, c.first_name, c.last_name, c.phone_number, c.e_mail,
        SUM(h.order_total) AS total_sales,
@@ -139,13 +141,13 @@ def register_raw_tables(spark: SparkSession, locations: dict[str, str]) -> None:
             register_table(spark, database, name, locations[source])
 
 
-def publish_views(spark: SparkSession) -> DataFrame:
-    """Create or replace every view, drop retired ones, and list what was published."""
-    published = {(layer, name) for layer, name, _, _ in VIEWS}
-    for layer in ("harmonized", "analytics"):
-        for view in spark.catalog.listTables(layer):
-            if view.tableType == "VIEW" and (layer, view.name) not in published:
-                spark.sql(f"DROP VIEW IF EXISTS {layer}.{view.name}")
+def publish_views(spark: SparkSession, retired: tuple[tuple[str, str], ...] = ()) -> DataFrame:
+    """Create or replace every view, drop the ``retired`` (layer, name) ones, and list the published.
+
+    Views that are neither published nor named as retired belong to others and stay.
+    """
+    for layer, name in retired:
+        spark.sql(f"DROP VIEW IF EXISTS {layer}.{name}")
     for layer, name, comment, sql in VIEWS:
         note = f" COMMENT {_quote(comment)}" if comment else ""
         spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name}{note} AS {sql}")
@@ -174,8 +176,8 @@ def setup_environment(spark: SparkSession, landing_root: str, target_root: str,
 
     Creates the layer databases, loads the eight raw tables into a new run
     folder, points the raw table names at it, attaches third-party weather
-    and POI data from ``third_party_dir`` when given, and publishes the
-    views.  A rerun loads again and repoints the names, so it leaves the
+    and POI data from ``third_party_dir`` (empty tables when not given), and
+    publishes the views.  A rerun loads again and repoints the names, so it leaves the
     same state and never duplicates rows.
     """
     create_layers(spark)
@@ -184,9 +186,13 @@ def setup_environment(spark: SparkSession, landing_root: str, target_root: str,
     if third_party_dir:
         for source in ("weather_day", "poi"):
             locations[source] = table_path(third_party_dir, source)
+    else:
+        empty = csv_load.new_run_dir(target_root)
+        for source in ("weather_day", "poi"):
+            locations[source] = f"{empty}/{source}"
+            spark.createDataFrame([], schemas.schema(source)).write.parquet(locations[source])
     register_raw_tables(spark, locations)
-    if third_party_dir:
-        publish_views(spark)
+    publish_views(spark)
     layer_of = {source: database for database, _, source in RAW_TABLES}
     counts = csv_load.row_counts(spark, written)
     mapping = spark.createDataFrame([(t, layer_of[t]) for t in written],

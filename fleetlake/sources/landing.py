@@ -1,21 +1,27 @@
 """Listing the files of a landing folder as a table.
 
-Uses the ``binaryFile`` source for its file listing only: selecting path,
-length and modification time prunes the ``content`` column, so no file is
-opened and the cost grows with the number of files, not their size.  Files
-whose names start with '.' or '_' are skipped by Spark's listing.
+The folder's own file system lists it, so no file is opened and empty files
+are listed too.  Files and folders whose names start with '.' or '_' are
+skipped, as Spark's readers skip them.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per regular file under ``folder``: path, size_bytes, modified_at."""
-    return (
-        spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-        .select(F.col("path"), F.col("length").cast("bigint").alias("size_bytes"),
-                F.col("modificationTime").alias("modified_at"))
-    )
+    root = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    top = len(fs.getFileStatus(root).getPath().toString())
+    files, found = fs.listFiles(root, True), []
+    while files.hasNext():
+        status = files.next()
+        path = status.getPath().toString()
+        if not any(name[:1] in (".", "_") for name in path[top:].split("/")):
+            modified = dt.datetime.fromtimestamp(status.getModificationTime() / 1000, dt.timezone.utc)
+            found.append((path, status.getLen(), modified))
+    return spark.createDataFrame(found, "path string, size_bytes bigint, modified_at timestamp")

@@ -91,11 +91,6 @@ TABLE_KEYS = {
 }
 
 
-def ddl(name: str) -> str:
-    """The table's declared schema as a Spark DDL string."""
-    return _DDL[name]
-
-
 _SIMPLE_TYPES = {
     "bigint": T.LongType(),
     "int": T.IntegerType(),

@@ -43,11 +43,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.schema(name)).parquet(table_path(data_dir, name))
 
 
-def read_inferred(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table read with the schema in its files, then conformed to the declared one."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), name)
-
-
 class Tables:
     """Lazy accessor for the tables of one data folder.
 

@@ -15,6 +15,8 @@ each key over all batch folders.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ from fleetlake.streaming.file_load import csv_stream
 
 RESULT_COLUMNS = ("primary_city", "date", "order_count", "order_total_sum")
 
+log = logging.getLogger(__name__)
+
 
 def _committed(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
@@ -37,7 +41,7 @@ def city_daily_updates(headers: DataFrame, trucks: DataFrame, lateness: str) ->
     day = F.to_date("order_ts").cast("timestamp")
     distinct_rows = headers.withColumn("_day", day).withWatermark("_day", lateness) \
         .dropDuplicates(["order_id", "order_ts", "_day"])
-    cities = F.broadcast(trucks.select("truck_id", "primary_city"))
+    cities = trucks.select("truck_id", "primary_city")
     return (
         distinct_rows.join(cities, "truck_id")
         .groupBy("primary_city", "_day")
@@ -50,7 +54,7 @@ def city_daily_updates(headers: DataFrame, trucks: DataFrame, lateness: str) ->
 
 def run_city_daily(spark: SparkSession, header_landing: str, trucks: DataFrame,
                    updates_dir: str, checkpoint: str, lateness: str = "7 days",
-                   max_files_per_trigger: int | None = 1,
+                   max_files_per_trigger: int | None = 1000,
                    state_partitions: int | None = None) -> None:
     """Process the header files that have arrived, then stop.
 
@@ -77,6 +81,10 @@ def run_city_daily(spark: SparkSession, header_landing: str, trucks: DataFrame,
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True)
                  .queryName("orders_city_daily").start())
         query.awaitTermination()
+        late = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress
+                   for state in progress.stateOperators)
+        if late:
+            log.warning("%d order rows came later than %s and are not in the totals", late, lateness)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     if query.exception() is not None:

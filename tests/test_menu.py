@@ -66,10 +66,7 @@ def test_flatten_counts_elements(spark):
     assert docs[4].doc_menu_item_id is None and docs[4].id_mismatch is None
 
 
-def test_document_preview_returns_at_most_n_parsed_rows(spark, odd_dir):
-    import json
-    rows = menu.menu_document_preview(spark, odd_dir, n=7).collect()
-    assert len(rows) == 7
-    for r in rows:
-        if r.menu_item_health_metrics is not None:
-            assert isinstance(json.loads(r.menu_item_health_metrics), list)
+def test_document_preview_shows_stored_rows(spark, odd_dir):
+    shown = menu.menu_document_preview(spark, odd_dir, n=7)
+    assert shown.count() == 7
+    assert shown.exceptAll(menu.Tables(spark, odd_dir).menu.select(*shown.columns)).count() == 0
