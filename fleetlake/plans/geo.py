@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import geo
 from fleetlake.functions.dates import year_filter
 from fleetlake.plans.orders import ORDERS_DATED_VIEW_SQL, orders_dated_view
+from fleetlake.session import work_dir
 from fleetlake.sources.tables import Tables
 
 DEFAULT_CITY = "Fenzitor"
@@ -71,9 +72,13 @@ def _city_year_lines(t: Tables, city: str, year: int) -> DataFrame:
 
 
 def top_locations_report(t: Tables, city: str, year: int, k: int = TOP_K) -> DataFrame:
+    return rank_locations(_city_year_lines(t, city, year), k)
+
+
+def rank_locations(sales: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The k locations with the largest sum of ``price``, over lines or sums of lines."""
     ranked = (
-        _city_year_lines(t, city, year)
-        .groupBy("location_id", "longitude", "latitude")
+        sales.groupBy("location_id", "longitude", "latitude")
         .agg(F.sum("price").alias("total_sales_usd"))
         .orderBy(F.col("total_sales_usd").desc_nulls_last(), F.col("location_id").asc(),
                  F.col("longitude").asc_nulls_last(), F.col("latitude").asc_nulls_last())
@@ -196,11 +201,17 @@ def farthest_locations(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
 
     ``center`` is ``POINT(lon lat)`` text; by default it is the computed
     centre of the same city's top ten.  The centre is a one-row result,
-    computed first and used as two literals.
+    computed first and used as two literals.  The order lines are joined once:
+    their sums per location are written, and both steps read those.
     """
-    t = Tables(spark, data_dir)
+    used = _city_year_lines(Tables(spark, data_dir), city, year) \
+        .groupBy("location_id", "location_name", "longitude", "latitude") \
+        .agg(F.sum("price").alias("price"))
     if center is None:
-        centre = location_center_report(top_locations_report(t, city, year)) \
+        path = work_dir(spark, "used-locations")
+        used.write.parquet(path)
+        used = spark.read.schema(used.schema).parquet(path)
+        centre = location_center_report(rank_locations(used)) \
             .select("center_longitude", "center_latitude")
     else:
         p = geo.wkt_point(F.lit(center))
@@ -208,12 +219,10 @@ def farthest_locations(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
                                        p["latitude"].alias("center_latitude"))
     # the centre is a one-row result, passed on as two literals
     c_lon, c_lat = centre.first()
-    candidates = _city_year_lines(t, city, year) \
-        .select("location_id", "location_name", "longitude", "latitude").distinct()
     km = F.round(geo.haversine_m("longitude", "latitude", F.lit(c_lon).cast("double"),
                                  F.lit(c_lat).cast("double")) / 1000.0, 2)
     return (
-        candidates
+        used
         .select("location_id", "location_name", km.alias("kilometer_from_top_selling_center"))
         .orderBy(F.col("kilometer_from_top_selling_center").desc_nulls_last(),
                  F.col("location_id").asc(), F.col("location_name").asc_nulls_last())

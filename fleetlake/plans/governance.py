@@ -191,11 +191,11 @@ def row_policy_filter(spark: SparkSession, data_dir: str, role: str = DEFAULT_RO
 def governed_customers(t: Tables, role: str, mapping: DataFrame | None,
                        row_policy: bool = True) -> DataFrame:
     """Customer rows and values ``role`` may see: row policy first, then masks."""
-    customers = t.customer_loyalty
+    policies = PolicyRegistry()
     if row_policy:
-        customers = row_policy_view(customers, role,
-                                    mapping if mapping is not None else policy_table(t.spark))
-    return mask_by_tag_view(customers, role)
+        policies.attach("customer_loyalty", "city",
+                        mapping if mapping is not None else policy_table(t.spark))
+    return mask_by_tag_view(policies.apply("customer_loyalty", t.customer_loyalty, role), role)
 
 
 def governed_top_customers(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,

@@ -57,6 +57,8 @@ def test_approx_distinct_customers_within_bounds(spark, small_dir):
     assert set(got) == set(want)
     for key, c in want.items():
         assert abs(got[key] - c) <= max(2, 0.15 * c)
+    near = sum(abs(got[key] - c) <= max(1, 0.05 * c) for key, c in want.items())
+    assert near >= 0.95 * len(want)
 
 
 def test_order_total_quantiles_rank_error(spark, odd_dir):

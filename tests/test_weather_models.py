@@ -46,7 +46,7 @@ def test_regression_needs_five_days(spark):
     assert out.n_days[0] == 4 and out.intercept[0] is None and out.r2[0] is None
 
 
-def test_forecast_beats_flat_mean_on_held_out_days(spark, small_dir):
+def test_forecast_stays_near_flat_mean_on_held_out_days(spark, small_dir):
     metrics = weather.daily_city_metrics_view(Tables(spark, small_dir))
     cut = dt.date(2022, 11, 30)
     fc = weather_models.daily_sales_forecast_report(metrics, horizon=31, train_end=cut)
@@ -65,4 +65,4 @@ def test_forecast_beats_flat_mean_on_held_out_days(spark, small_dir):
             continue
         err_model += abs(r.forecast_sales - truth)
         err_flat += abs(np.mean(history[r.city_name]) - truth)
-    assert err_model <= 1.25 * err_flat
+    assert err_model <= 1.05 * err_flat
