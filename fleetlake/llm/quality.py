@@ -109,23 +109,26 @@ def assess(docs: DataFrame, text: str = "text", host: str = "source", min_words:
     common = small(stored(boilerplate(docs, text, host), "boilerplate"))
     rows = docs.select(F.struct("*").alias("document"), F.col(text).alias("_text"), F.col(host).alias("_host"),
                        words(F.col(text)).alias("_words"), lines(F.col(text)).alias("_lines"))
-    rows = rows.withColumn("n_repeat_words", repeated_words(F.col("_words"))).join(common, F.col("_host").eqNullSafe(F.col("host")), "left")
-    known = lambda x: F.array_contains("boilerplate", line_hash(x))
-    left = F.when(F.exists("_lines", known), F.filter("_lines", lambda x: ~known(x)))
+    rows = rows.withColumns({"n_repeat_words": repeated_words(F.col("_words")),
+                             "_hashes": F.transform("_lines", line_hash)})
+    rows = rows.join(common, F.col("_host").eqNullSafe(F.col("host")), "left")
+    known = lambda x, i: F.array_contains("boilerplate", F.get("_hashes", i))
+    left = F.when(F.exists("_hashes", lambda x: F.array_contains("boilerplate", x)),
+                  F.array_join(F.filter("_lines", lambda x, i: ~known(x, i)), "\n"))
     joined = F.array_join("_words", "")
+    n_removed = F.size(words(F.array_join(F.filter("_lines", known), "\n")))
     rows = rows.select(
         "document", F.size("_words").cast("long").alias("n_words"),
         F.char_length(joined).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace(joined, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words", F.coalesce(F.array_join(left, "\n"), "_text").alias("cleaned"),
-        F.when(F.col("boilerplate").isNotNull(), left).alias("_left"))
-    n_left = F.coalesce(F.size(words(F.array_join("_left", "\n"))) * F.when(F.col("_left").isNotNull(), 1),
-                        "n_words")
+        "n_repeat_words", F.coalesce(left, "_text").alias("cleaned"),
+        (F.size("_words") - n_removed).cast("long").alias("n_left"))
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    return (rows.withColumn("base_failed", failed).withColumn("n_left", n_left)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("n_left") >= min_words)
-                        & (F.col("n_left") >= min_left * F.col("n_words"))).drop("_left"))
+    enough = F.col("n_left") >= F.greatest(F.lit(float(min_words)), min_left * F.col("n_words"))
+    # As one condition, a filter on it stays above the join and reads the counts instead of repeating them.
+    return rows.withColumn("base_failed", failed).withColumn(
+        "kept", F.forall(F.array(~F.col("base_failed"), enough), lambda x: x))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
