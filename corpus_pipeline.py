@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import bpe, mixing, quality, simhash, substrings
-from fleetlake.llm.common import read, stored
+from fleetlake.llm.common import bound_batches, read, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -49,6 +49,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids in place of the texts, with each token's end in the text's bytes."""
+    bound_batches(spark)
     return bpe.encode(docs, bpe.read_ranks())
 
 

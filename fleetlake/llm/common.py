@@ -11,10 +11,20 @@ from fleetlake.session import checkpoint_root, work_dir
 BREAKS = " \t\n\x0b\f\r"
 #: Rows that a broadcast side may have; wider inputs are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Bytes of rows that a Python worker gets at once, unless the session sets its own bound.
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Bound Arrow batches by size too: ten thousand long texts at once may not fit in memory."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, BATCH_BYTES)
 
 
 def read(spark: SparkSession, data_dir: str, name: str, *columns: str) -> DataFrame:
     """Only the named columns of one table, whatever else the table carries."""
+    bound_batches(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").select(*columns)
 
 
@@ -25,6 +35,7 @@ def words(text: Column) -> Column:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back, so nothing above recomputes it."""
+    bound_batches(df.sparkSession)
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
