@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import as_date, date_range_filter, month_label
 from fleetlake.plans.orders import ORDERS_DATED_VIEW_SQL, ORDERS_VIEW_SQL, orders_dated_view, \
     orders_view
+from fleetlake.sources.order_layout import with_orders_between
 from fleetlake.sources.tables import Tables
 
 
@@ -34,10 +35,16 @@ def daily_sales_report(orders_dated: DataFrame, country: str, city: str,
 
 def daily_sales(spark: SparkSession, data_dir: str, country: str = "Berelja",
                 city: str = "Monpaja", start: dt.date = dt.date(2022, 2, 10),
-                end: dt.date = dt.date(2022, 2, 28)) -> DataFrame:
-    """Job: daily line sales of one city over an inclusive date range."""
-    return daily_sales_report(orders_dated_view(Tables(spark, data_dir)), country, city,
-                              start, end)
+                end: dt.date = dt.date(2022, 2, 28), orders_dir: str | None = None) -> DataFrame:
+    """Job: daily line sales of one city over an inclusive date range.
+
+    With ``orders_dir``, a folder from ``write_orders_by_date``, only the files of
+    those days are read.
+    """
+    t = Tables(spark, data_dir)
+    if orders_dir:
+        t = with_orders_between(t, orders_dir, start, end)
+    return daily_sales_report(orders_dated_view(t), country, city, start, end)
 
 
 def sales_by_brand_month_report(orders_dated: DataFrame) -> DataFrame:
