@@ -4,8 +4,9 @@ A host's menus, notices and licence lines recur in many of its documents.
 Lines are normalised and hashed, and for each host the distinct documents that
 hold a line are counted.  Lines above the limit are boilerplate and are removed;
 a document left with too little text is rejected.  Copies of one document count
-once: a document is told from others by the smallest hash of its other lines,
-which copies and near copies share.
+once: a document is told from others by what it holds besides its host's frequent
+lines, however many of those there are.  Of that rest the window with the smallest
+hash stands for the document, which most near copies share.
 
 The rules are DataFrame expressions over one row at a time, save the line
 counts, which are combined before they are shuffled.  A null or empty text has
@@ -24,6 +25,8 @@ from fleetlake.llm.common import BREAKS, read, small, stored, words
 
 #: Words in a window that counts as repeated when the text has it twice.
 WINDOW = 5
+#: Words in a window that tells one document's own lines from another's.
+OWN_WINDOW = 3
 
 
 def lines(text: Column) -> Column:
@@ -31,9 +34,13 @@ def lines(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), "\n"), lambda x: F.btrim(x, F.lit(BREAKS)) != "")
 
 
-def line_hash(line: Column) -> Column:
+def normal(line: Column) -> Column:
     """Equal for lines that differ in case, digits and white space only."""
-    return F.xxhash64(F.lower(F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D0-9]+", " "))))
+    return F.lower(F.btrim(F.regexp_replace(line, r"[\x20\x09-\x0D0-9]+", " ")))
+
+
+def line_hash(line: Column) -> Column:
+    return F.xxhash64(normal(line))
 
 
 def bound(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -74,24 +81,45 @@ def repeated_words(tokens: Column) -> Column:
                       F.lit(0).cast("long"))
 
 
+def smallest_window(line: Column) -> Column:
+    """The smallest hash of a normalised line's windows; a shorter line is one window."""
+    return bound(F.split(line, " "), lambda held: F.array_min(F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(held) - OWN_WINDOW, F.lit(0))),
+        lambda i: F.xxhash64(*[F.get(held, i + k) for k in range(OWN_WINDOW)]))))
+
+
 def boilerplate(docs: DataFrame, text: str = "text", host: str = "source", share: float = 0.05,
                 least: int = 20) -> DataFrame:
     """Per host, the hashes of lines in more than ``share`` of its documents and ``least`` at least.
 
-    At most 1 / ``share`` times the lines of a usual document pass per host,
-    so the result is small however many documents there are.
+    Frequent lines are found first, with copies counted each time.  They are
+    then counted again by distinct documents, told apart by their other lines, or
+    by all lines where a document has no others.  The number of distinct smallest
+    windows, which is at most about that of distinct documents, bounds how many
+    lines are frequent, so the result is small however many documents there are.
     """
-    hashes = F.array_distinct(F.transform(lines(F.col(text)), line_hash))
-    rows = docs.select(F.col(host).alias("host"), F.sort_array(hashes).alias("hashes"))
-    first, second = F.get("hashes", F.lit(0)), F.get("hashes", F.lit(1))
-    held = (rows.select("host", first.alias("first"), second.alias("second"), F.explode("hashes").alias("line"))
-            .withColumn("leads", F.col("line") == F.col("first"))
-            .groupBy("host", "line", F.when(F.col("leads"), F.col("second")).otherwise(F.col("first")).alias("document"))
-            .agg(F.max("leads").alias("leads")))
-    counted = stored(held.groupBy("host", "line").agg(
-        F.count("*").alias("documents"), F.max("leads").alias("leads")), "lines")
-    all_of = counted.groupBy(F.col("host").alias("_host")).agg(F.count_if("leads").alias("all"))
-    return (counted.where(F.col("documents") >= least)
+    held = F.transform(F.array_distinct(F.transform(lines(F.col(text)), normal)),
+                       lambda x: F.struct(F.xxhash64(x).alias("line"), smallest_window(x).alias("window")))
+    rows = stored(docs.select(F.col(host).alias("host"), held.alias("held")), "lines")
+    rows = rows.where(F.size("held") > 0)
+    fewest = (rows.select("host", F.array_min("held.window").alias("window")).distinct()
+              .groupBy(F.col("host").alias("_host")).agg(F.count("*").alias("fewest")))
+    frequent = stored(
+        rows.select("host", F.explode("held.line").alias("line")).groupBy("host", "line").count()
+        .where(F.col("count") >= least)
+        .join(fewest, F.col("host").eqNullSafe(F.col("_host"))).where(F.col("count") > share * F.col("fewest"))
+        .groupBy("_host").agg(F.collect_list("line").alias("frequent")), "frequent-lines")
+    is_frequent = lambda x: F.coalesce(F.array_contains("frequent", x["line"]), F.lit(False))
+    own = F.filter("held", lambda x: ~is_frequent(x))
+    documents = rows.join(small(frequent), F.col("host").eqNullSafe(F.col("_host")), "left").select(
+        "host", F.coalesce(F.array_min(F.transform(own, lambda x: x["window"])),
+                           F.xxhash64(F.sort_array("held.line"))).alias("document"),
+        F.transform(F.filter("held", is_frequent), lambda x: x["line"]).alias("lines"))
+    # The null line stands for the document itself.
+    counted = stored(documents.select("host", "document", F.explode(F.array_append("lines", F.lit(None))).alias("line"))
+                     .distinct().groupBy("host", "line").agg(F.count("*").alias("documents")), "line-counts")
+    all_of = counted.where("line is null").select(F.col("host").alias("_host"), F.col("documents").alias("all"))
+    return (counted.where(F.col("line").isNotNull() & (F.col("documents") >= least))
             .join(all_of, F.col("host").eqNullSafe(F.col("_host")))
             .where(F.col("documents") > share * F.col("all"))
             .groupBy("host").agg(F.collect_list("line").alias("boilerplate")))

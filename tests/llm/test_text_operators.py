@@ -93,6 +93,21 @@ def test_boilerplate_lines_are_removed_and_emptied_documents_rejected(spark):
     assert not found[99].kept and notice in found[100].cleaned
 
 
+@pytest.mark.parametrize("shared_words, own_lines", [(3, 3), (40, 1)])
+def test_every_line_of_a_menu_is_found_beside_few_own_lines(spark, shared_words, own_lines):
+    letters = str.maketrans("0123456789", "abcdefghij")
+    line = lambda name, n: " ".join(f"{name}x{k}".translate(letters) for k in range(n))
+    menu = [line(f"menu{k}", shared_words) for k in range(10)]
+    own = {i: [line(f"own{i}y{k}", 12) for k in range(own_lines)] for i in range(100)}
+    copied = "\n".join(line(f"copied{k}", 12) for k in range(4))
+    rows = [(i, "\n".join(menu[:5] + held + menu[5:]), "h") for i, held in own.items()]
+    rows += [(i, copied, "h") for i in range(100, 160)]
+    found = {r.document.doc_id: r for r in quality.assess(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(found[i].cleaned == "\n".join(held) for i, held in own.items())
+    assert all(found[i].kept and found[i].cleaned == copied for i in range(100, 160))
+
+
 def test_near_duplicates_match_brute_force(docs, texts, empty):
     def print_of(text):
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
