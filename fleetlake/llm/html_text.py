@@ -4,10 +4,11 @@ Markup is stripped so that every block element becomes a line.  Elements that
 never hold the article (menus, forms, asides, footers, adverts, comments and so
 on, told by tag, class or id) leave a gap of empty lines, and link text does not
 count.  The text lengths of ``LINES`` consecutive lines are then summed along the
-page: the sum surges where the article begins and dives where it ends, and the
-lines between the two points of the heaviest stretch are the text.  Where a page
-marks its article, only text inside the mark can count, and short opening and
-closing lines stay with it.
+page: the sum surges where the article begins and dives where it ends.  The lines
+from the first surge to the last dive are the text.  Where the text
+begins or ends inside a marked article, it extends to the end of the mark, and
+short lines outside the mark are left out.  On a page too short for a surge, the
+mark alone decides.
 
 A null or empty page, or one without running text, gives an empty text.
 """
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.common import read
 
-#: Lines in a window, and the text that a window must hold where no article is marked.
+#: Lines in a window, and the text that a window must hold for a surge.
 LINES = 3
 SURGE = 80
 TOKEN = re.compile(
@@ -96,26 +97,42 @@ def page_lines(html: str) -> list[tuple[str, int, bool]]:
             aside = beside or is_beside(tag, m["attrs"], article)
             if aside and not beside:
                 close_line(article)
-                lines.extend([("", 0, False)] * LINES)
+                lines.extend([("", 0, article)] * LINES)
             open_tags.append((tag, aside, article or tag in ARTICLE))
     return lines
 
 
+def surging(lengths: np.ndarray) -> np.ndarray:
+    """Text in the window of each line and those after it."""
+    return np.convolve(np.append(lengths, np.zeros(LINES, int)), np.ones(LINES, int))[LINES - 1:len(lengths) + LINES - 1]
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, joined by one space."""
     lines = page_lines(html or "")
-    if any(article for _, _, article in lines):
+    if not lines:
+        return ""
+    lengths = np.array([n for _, n, _ in lines])
+    marked = np.array([article for _, _, article in lines])
+    # A window never holds text from both sides of a mark, so short lines around an article do not join it.
+    sums = [surging(lengths * side) for side in (marked, ~marked)]
+    most = max(s.max() for s in sums)
+    if most < SURGE and any(text for text, _, article in lines if article):
         return " ".join(text for text, _, article in lines if article and text)
-    lengths = np.array([n for _, n, _ in lines] + [0] * LINES)
-    sums = np.convolve(lengths, np.ones(LINES, int))[LINES - 1:len(lines) + LINES - 1]  # of each line and those after
-    if not len(lines) or sums.max() <= 0:
+    if most <= 0:
         return ""
-    high = np.concatenate([[False], sums >= min(SURGE, sums.max()), [False]])
-    surge, dive = np.flatnonzero(high[1:] & ~high[:-1]), np.flatnonzero(~high[1:] & high[:-1])
-    weight = [lengths[a:b + LINES - 1].sum() for a, b in zip(surge, dive)]
-    kept = [text for a, b, w in zip(surge, dive, weight) if 4 * w >= max(weight)
-            for text, n, _ in lines[a:b + LINES - 1] if n]
-    return " ".join(kept)
+    inside = np.zeros(len(lines), bool)
+    for side, s in zip((marked, ~marked), sums):
+        for k in range(LINES):
+            inside[k:] |= (s >= min(SURGE, most))[:len(lines) - k] & side[k:] & (lengths[k:] > 0)
+    found = np.flatnonzero(inside)
+    first, last = int(found[0]), int(found[-1])
+    goes_on = lambda i, edge: marked[i] and marked[edge]
+    while first and goes_on(first - 1, first):
+        first -= 1
+    while last + 1 < len(lines) and goes_on(last + 1, last):
+        last += 1
+    return " ".join(text for text, n, article in lines[first:last + 1] if n or article and text)
 
 
 def extract(html: Column) -> Column:

@@ -195,6 +195,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p") == ""
 
 
+def test_a_long_body_beside_a_small_marked_article_is_kept():
+    body = "A sentence of the long body, which stands in a plain block. " * 20
+    card = "<article><a href='/x'>Next</a><p>A short card.</p></article>"
+    for page in (f"<div><p>{body}</p></div>{card}", f"{card}<div><p>{body}</p></div>"):
+        assert body.strip() in html_text.main_text(page)
+    marked = f"<div>Site name</div><article><h1>Head</h1><p>{body}</p><p>End</p></article><div>Imprint</div>"
+    assert html_text.main_text(marked) == f"Head {body}End"
+
+
 def test_only_the_longest_logged_conversation_is_rendered(spark):
     # made-up chat turns
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye <|im_end|>")]
