@@ -4,8 +4,9 @@ Markup is stripped so that every block element becomes a line.  Elements that
 never hold the article (menus, forms, asides, footers, adverts, comments and so
 on, told by tag, class or id) leave a gap of empty lines, and link text does not
 count.  The text lengths of ``LINES`` consecutive lines are then summed along the
-page: the sum surges where the article begins and dives where it ends.  The lines
-from the first surge to the last dive are the text.  Where the text
+page: the sum surges where the article begins and dives where it ends.  All lines
+from the first surge to the last dive are the text, short and linked ones too, with
+the short lines that lead up to it or follow it without a break.  Where the text
 begins or ends inside a marked article, it extends to the end of the mark, and
 short lines outside the mark are left out.  On a page too short for a surge, the
 mark alone decides.
@@ -127,12 +128,13 @@ def main_text(html: str | None) -> str:
             inside[k:] |= (s >= min(SURGE, most))[:len(lines) - k] & side[k:] & (lengths[k:] > 0)
     found = np.flatnonzero(inside)
     first, last = int(found[0]), int(found[-1])
-    goes_on = lambda i, edge: marked[i] and marked[edge]
+    # Up to the end of the mark, or as long as lines with text of their own follow each other.
+    goes_on = lambda i, edge: marked[i] == marked[edge] and (marked[i] or lengths[i] > 0)
     while first and goes_on(first - 1, first):
         first -= 1
     while last + 1 < len(lines) and goes_on(last + 1, last):
         last += 1
-    return " ".join(text for text, n, article in lines[first:last + 1] if n or article and text)
+    return " ".join(text for text, _, _ in lines[first:last + 1] if text)
 
 
 def extract(html: Column) -> Column:

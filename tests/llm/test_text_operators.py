@@ -204,6 +204,16 @@ def test_a_long_body_beside_a_small_marked_article_is_kept():
     assert html_text.main_text(marked) == f"Head {body}End"
 
 
+def test_nothing_inside_an_unmarked_article_is_dropped():
+    long, closing = "The first part goes on for a while. " * 60, "The closing part is short. " * 15
+    verse = [f"short line {k}" for k in range(12)]
+    listed = "".join(f"<li>{v}</li>" for v in verse)
+    page = (f"<nav>Home</nav><p>{long}</p><ul>{listed}</ul><p><a href='/s'>A paragraph that is a link</a></p>"
+            f"<div class='ad'>Buy</div><p>{closing}</p><ul>{listed}</ul><footer>(c)</footer>")
+    want = [long.strip(), *verse, "A paragraph that is a link", closing.strip(), *verse]
+    assert html_text.main_text(page) == " ".join(want)
+
+
 def test_only_the_longest_logged_conversation_is_rendered(spark):
     # made-up chat turns
     turns = [("user", "hi"), ("assistant", "hello"), ("user", None), (None, "bye <|im_end|>")]
