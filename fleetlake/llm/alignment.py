@@ -128,7 +128,7 @@ def grouped_text(group_a: np.ndarray, a: np.ndarray, group_b: np.ndarray, b: np.
                  upto: np.ndarray) -> pa.Array:
     """Per document its groups as text: ids joined by commas, sides by a bar, groups by semicolons."""
     def side(group: np.ndarray, ids: np.ndarray) -> pa.Array:
-        bounds = np.searchsorted(group, np.arange(upto[-1] + 1))
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(group, minlength=upto[-1]))])
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids).cast("string")), ",")
 
     both = pc.binary_join_element_wise(side(group_a, a), side(group_b, b), "|")
