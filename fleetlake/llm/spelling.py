@@ -30,7 +30,7 @@ from fleetlake.llm.common import stored
 #: Letter groups, that is levels of the trie.
 GROUPS = 16
 #: Words that a shard should hold.
-SHARD_WORDS = 10_000
+SHARD_WORDS = 30_000
 #: Pairs of words that the search carries down at once.
 PAIRS_AT_ONCE = 500_000
 #: Letters of Latin scripts, accented ones included.
@@ -48,7 +48,7 @@ def code_points(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(w) for w in words], np.int32)
     rows = np.zeros((len(words), max(lengths, default=0)), np.uint32)
     rows[np.arange(rows.shape[1]) < lengths[:, None]] = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-    return rows, lengths
+    return rows.astype(np.uint8) if rows.max(initial=0) < 256 else rows, lengths
 
 
 def vectors(points: np.ndarray) -> np.ndarray:
@@ -82,18 +82,17 @@ def shard_keys(vector: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
 
 def one_apart(points: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether one edit turns word ``a`` into word ``b``, which is no shorter."""
-    left, right = points[a], points[b]
-    width = points.shape[1]
+    same = points[a] == points[b]
     longer = lengths[b] - lengths[a]
-    differs = left != right
-    first = np.where(differs.any(axis=1), differs.argmax(axis=1), width)
-    # After the first difference, the rest must agree: in place, or shifted by the inserted letter.
-    after = np.arange(width) > first[:, None]
-    replaced = (longer == 0) & (first < width) & ~(differs & after).any(axis=1)
-    shifted = np.zeros_like(right)
-    shifted[:, :-1] = right[:, 1:]
-    inserted = (longer == 1) & ~((left != shifted) & (np.arange(width) >= first[:, None])).any(axis=1)
-    return replaced | inserted
+    found = np.zeros(len(a), bool)
+    found[longer == 0] = same[longer == 0].sum(axis=1) == points.shape[1] - 1
+    at = np.flatnonzero(longer == 1)
+    # What follows the last difference of the shifted words must begin where the unshifted ones first differ, or before.
+    shifted = points[a[at], :-1] == points[b[at], 1:]
+    width = shifted.shape[1]
+    rest = np.where(shifted.all(axis=1), 0, width - shifted[:, ::-1].argmin(axis=1)) if width else at
+    found[at] = rest <= same[at].argmin(axis=1)
+    return found
 
 
 def near_pairs(points: np.ndarray, lengths: np.ndarray, guest: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
