@@ -10,6 +10,8 @@ it is part of the output.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from fleetlake.functions import geo
 from fleetlake.functions.dates import year_filter
 from fleetlake.plans.orders import ORDERS_DATED_VIEW_SQL, orders_dated_view
 from fleetlake.session import work_dir
+from fleetlake.sources.order_layout import tables_between
 from fleetlake.sources.tables import Tables
 
 DEFAULT_CITY = "Fenzitor"
@@ -65,6 +68,10 @@ def orders_poi(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders_poi_view(Tables(spark, data_dir))
 
 
+def _year_tables(spark: SparkSession, data_dir: str, year: int, orders_dir: str | None) -> Tables:
+    return tables_between(spark, data_dir, dt.date(year, 1, 1), dt.date(year, 12, 31), orders_dir)
+
+
 def _city_year_lines(t: Tables, city: str, year: int) -> DataFrame:
     od = orders_dated_view(t).where(F.col("primary_city") == city) \
         .where(year_filter("order_ts", year))
@@ -93,9 +100,13 @@ def rank_locations(sales: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def top_locations(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
-                  year: int = DEFAULT_YEAR) -> DataFrame:
-    """Job: the ten best-selling locations of a city in a year."""
-    return top_locations_report(Tables(spark, data_dir), city, year)
+                  year: int = DEFAULT_YEAR, orders_dir: str | None = None) -> DataFrame:
+    """Job: the ten best-selling locations of a city in a year.
+
+    This job and those on its locations read only the files of that year if
+    ``orders_dir``, a folder from ``write_orders_by_date``, is given.
+    """
+    return top_locations_report(_year_tables(spark, data_dir, year, orders_dir), city, year)
 
 
 def _distance_columns(a: str, b: str) -> list[Column]:
@@ -122,9 +133,9 @@ def _pairs(top: DataFrame, ordered: bool) -> DataFrame:
 
 
 def location_distances(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
-                       year: int = DEFAULT_YEAR) -> DataFrame:
+                       year: int = DEFAULT_YEAR, orders_dir: str | None = None) -> DataFrame:
     """Job: distances between every unordered pair of the top ten locations."""
-    top = top_locations_report(Tables(spark, data_dir), city, year)
+    top = top_locations_report(_year_tables(spark, data_dir, year, orders_dir), city, year)
     return _pairs(top, ordered=False).orderBy(*_pair_order())
 
 
@@ -142,13 +153,13 @@ def lag_pairs_report(top: DataFrame) -> DataFrame:
 
 
 def location_distances_lag(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
-                           year: int = DEFAULT_YEAR) -> DataFrame:
+                           year: int = DEFAULT_YEAR, orders_dir: str | None = None) -> DataFrame:
     """Job: ordered pairs kept only when they differ from the previous row's mirror.
 
     This reproduces a pair filter that loses pairs (the first row always,
     others depending on ties); ``location_distances`` is the complete form.
     """
-    return lag_pairs_report(top_locations_report(Tables(spark, data_dir), city, year))
+    return lag_pairs_report(top_locations_report(_year_tables(spark, data_dir, year, orders_dir), city, year))
 
 
 def _points(df: DataFrame) -> DataFrame:
@@ -161,9 +172,9 @@ def _collection(lon: str = "longitude", lat: str = "latitude") -> Column:
 
 
 def location_footprint(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
-                       year: int = DEFAULT_YEAR) -> DataFrame:
+                       year: int = DEFAULT_YEAR, orders_dir: str | None = None) -> DataFrame:
     """Job: point count, collection, bounding box and box area of the top ten."""
-    pts = _points(top_locations_report(Tables(spark, data_dir), city, year))
+    pts = _points(top_locations_report(_year_tables(spark, data_dir, year, orders_dir), city, year))
     agg = pts.agg(F.count(F.lit(1)).alias("count_points_in_collection"),
                   _collection().alias("_points"),
                   F.min("longitude").alias("min_longitude"),
@@ -189,14 +200,14 @@ def location_center_report(top: DataFrame) -> DataFrame:
 
 
 def location_center(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
-                    year: int = DEFAULT_YEAR) -> DataFrame:
+                    year: int = DEFAULT_YEAR, orders_dir: str | None = None) -> DataFrame:
     """Job: the unweighted geometric centre of the top ten locations."""
-    return location_center_report(top_locations_report(Tables(spark, data_dir), city, year))
+    return location_center_report(top_locations_report(_year_tables(spark, data_dir, year, orders_dir), city, year))
 
 
 def farthest_locations(spark: SparkSession, data_dir: str, city: str = DEFAULT_CITY,
                        year: int = DEFAULT_YEAR, center: str | None = None,
-                       k: int = FARTHEST_K) -> DataFrame:
+                       k: int = FARTHEST_K, orders_dir: str | None = None) -> DataFrame:
     """Job: the k used locations of a city and year farthest from a centre.
 
     ``center`` is ``POINT(lon lat)`` text; by default it is the computed
@@ -204,7 +215,7 @@ def farthest_locations(spark: SparkSession, data_dir: str, city: str = DEFAULT_C
     computed first and used as two literals.  The order lines are joined once:
     their sums per location are written, and both steps read those.
     """
-    used = _city_year_lines(Tables(spark, data_dir), city, year) \
+    used = _city_year_lines(_year_tables(spark, data_dir, year, orders_dir), city, year) \
         .groupBy("location_id", "location_name", "longitude", "latitude") \
         .agg(F.sum("price").alias("price"))
     if center is None:

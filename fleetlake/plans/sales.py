@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import as_date, date_range_filter, month_label
 from fleetlake.plans.orders import ORDERS_DATED_VIEW_SQL, ORDERS_VIEW_SQL, orders_dated_view, \
     orders_view
-from fleetlake.sources.order_layout import with_orders_between
+from fleetlake.sources.order_layout import tables_between
 from fleetlake.sources.tables import Tables
 
 
@@ -41,9 +41,7 @@ def daily_sales(spark: SparkSession, data_dir: str, country: str = "Berelja",
     With ``orders_dir``, a folder from ``write_orders_by_date``, only the files of
     those days are read.
     """
-    t = Tables(spark, data_dir)
-    if orders_dir:
-        t = with_orders_between(t, orders_dir, start, end)
+    t = tables_between(spark, data_dir, start, end, orders_dir)
     return daily_sales_report(orders_dated_view(t), country, city, start, end)
 
 

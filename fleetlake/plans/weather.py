@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions import units
 from fleetlake.functions.dates import as_date, date_range_filter, month_label
 from fleetlake.plans.orders import ORDERS_VIEW_SQL, orders_view
+from fleetlake.sources.order_layout import tables_between
 from fleetlake.sources.tables import Tables
 
 DEFAULT_COUNTRY = "Berelja"
@@ -173,10 +174,14 @@ def daily_wind(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTR
 
 def sales_vs_weather(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY,
                      city: str = DEFAULT_CITY, start: dt.date = dt.date(2022, 2, 1),
-                     end: dt.date = dt.date(2022, 2, 28)) -> DataFrame:
-    """Job: daily sales beside daily weather for one city and date range."""
-    metrics = daily_city_metrics_view(Tables(spark, data_dir), country=country, city=city,
-                                      start=start, end=end)
+                     end: dt.date = dt.date(2022, 2, 28), orders_dir: str | None = None) -> DataFrame:
+    """Job: daily sales beside daily weather for one city and date range.
+
+    With ``orders_dir``, a folder from ``write_orders_by_date``, only the files of
+    those days are read.
+    """
+    metrics = daily_city_metrics_view(tables_between(spark, data_dir, start, end, orders_dir), country=country,
+                                      city=city, start=start, end=end)
     return metrics.orderBy("date")
 
 

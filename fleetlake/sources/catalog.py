@@ -127,9 +127,18 @@ def create_layers(spark: SparkSession) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
 
+def drop_name(spark: SparkSession, database: str, name: str) -> None:
+    """Drop the name of an external table.  A managed table would lose its files, so it is refused."""
+    table = f"{database}.{name}"
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table; rename or remove it first")
+        spark.sql(f"DROP TABLE {table}")
+
+
 def register_table(spark: SparkSession, database: str, name: str, location: str) -> None:
     """(Re)point a catalog table at Parquet data, without touching the files."""
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
+    drop_name(spark, database, name)
     spark.sql(f"CREATE TABLE {database}.{name} USING parquet LOCATION {_quote(location)}")
 
 
@@ -213,9 +222,10 @@ def attach_weather(spark: SparkSession, data_dir: str) -> str:
 
 
 def detach_weather(spark: SparkSession) -> None:
-    """Drop the name and its database; the files stay where they are."""
-    spark.sql(f"DROP TABLE IF EXISTS {WEATHER_DATABASE}.{WEATHER_TABLE}")
-    spark.sql(f"DROP DATABASE IF EXISTS {WEATHER_DATABASE}")
+    """Drop the name, and its database unless it holds more; the files stay where they are."""
+    drop_name(spark, WEATHER_DATABASE, WEATHER_TABLE)
+    if spark.catalog.databaseExists(WEATHER_DATABASE) and not spark.catalog.listTables(WEATHER_DATABASE):
+        spark.sql(f"DROP DATABASE {WEATHER_DATABASE}")
 
 
 def attach_external_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,8 @@ _DDL = {
             "menu_item_id bigint, menu_item_name string, item_category string, "
             "item_subcategory string, cost_of_goods_usd decimal(38,4), "
             "sale_price_usd decimal(38,4), menu_item_health_metrics_obj string",
+    "menu_version": "menu_version_id bigint, menu_item_id bigint, valid_from date, "
+                    "cost_of_goods_usd decimal(38,4), sale_price_usd decimal(38,4)",
     "customer_loyalty": "customer_id bigint, first_name string, last_name string, city string, "
                         "country string, postal_code string, preferred_language string, "
                         "gender string, favourite_brand string, marital_status string, "

@@ -1,102 +1,30 @@
-"""Daily order counts and totals per city, kept up to date from arriving headers.
+"""Daily order counts and totals per city, kept up to date from arriving order headers.
 
-The stream deduplicates header rows within an event-time watermark (rows
-equal in ``order_id`` are copies, so ``(order_id, order_ts)`` identifies a
-distinct row), joins the static truck table by broadcast, and aggregates
-per city and day.  Late rows within the allowed lateness still
-update their day; the watermark lets Spark drop the state of days that can
-no longer change, so state stays bounded however long the stream runs.
-
-Each micro-batch's updated rows are written as their own folder, keyed by
-batch id; a replayed batch whose folder is complete is skipped, so a
-restart never double counts.  The current result is the latest value of
-each key over all batch folders.
+The landing folder is read as a file stream, whose checkpoint remembers the files taken in.
+Every batch goes to ``deliveries.take_delivery``, which counts each order once however late
+it comes.  A restart may hand over its last batch again; that changes nothing.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from fleetlake.streaming.deliveries import city_sales, take_delivery
 from fleetlake.streaming.file_load import csv_stream
 
-RESULT_COLUMNS = ("primary_city", "date", "order_count", "order_total_sum")
-
-log = logging.getLogger(__name__)
-
-
-def _committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write to ``folder`` finished (its _SUCCESS marker exists)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
-
-
-def city_daily_updates(headers: DataFrame, trucks: DataFrame, lateness: str) -> DataFrame:
-    """Streaming aggregate of distinct header rows per truck city and day."""
-    # the watermark needs a TIMESTAMP column: the order's calendar day at midnight
-    day = F.to_date("order_ts").cast("timestamp")
-    distinct_rows = headers.withColumn("_day", day).withWatermark("_day", lateness) \
-        .dropDuplicates(["order_id", "order_ts", "_day"])
-    cities = trucks.select("truck_id", "primary_city")
-    return (
-        distinct_rows.join(cities, "truck_id")
-        .groupBy("primary_city", "_day")
-        .agg(F.count(F.lit(1)).alias("order_count"),
-             F.sum("order_total").alias("order_total_sum"))
-        .select("primary_city", F.to_date("_day").alias("date"), "order_count",
-                "order_total_sum")
-    )
-
-
-def run_city_daily(spark: SparkSession, header_landing: str, trucks: DataFrame,
-                   updates_dir: str, checkpoint: str, lateness: str = "7 days",
-                   max_files_per_trigger: int | None = 1000,
-                   state_partitions: int | None = None) -> None:
-    """Process the header files that have arrived, then stop.
-
-    ``state_partitions`` fixes the number of state partitions when the
-    stream first starts (later restarts keep the checkpoint's number); size
-    it to the state, not to the session's batch shuffles.
-    """
-    updates = city_daily_updates(
-        csv_stream(spark, header_landing, "order_header", max_files_per_trigger), trucks,
-        lateness)
-    root = updates_dir.rstrip("/")
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{root}/batch_id={batch_id}"
-        if _committed(spark, folder):
-            return
-        batch.write.mode("append").parquet(folder)
 
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
-        query = (updates.writeStream.outputMode("update").foreachBatch(write_batch)
-                 .option("checkpointLocation", checkpoint).trigger(availableNow=True)
-                 .queryName("orders_city_daily").start())
-        query.awaitTermination()
-        late = sum(state.numRowsDroppedByWatermark for progress in query.recentProgress
-                   for state in progress.stateOperators)
-        if late:
-            log.warning("%d order rows came later than %s and are not in the totals", late, lateness)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+def run_city_daily(spark: SparkSession, header_landing: str, trucks: DataFrame, state_dir: str, checkpoint: str,
+                   max_files_per_trigger: int | None = 1000) -> None:
+    """Take in the header files that have arrived, then stop."""
+    query = (csv_stream(spark, header_landing, "order_header", max_files_per_trigger).writeStream
+             .foreachBatch(lambda batch, _: take_delivery(spark, batch, None, trucks, state_dir))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True)
+             .queryName("orders_city_daily").start())
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
 
-def current_city_daily(spark: SparkSession, updates_dir: str) -> DataFrame:
-    """The latest value of every (city, day) over all committed batches."""
-    batches = spark.read.parquet(updates_dir)
-    latest = F.max_by(F.struct("order_count", "order_total_sum"), F.col("batch_id"))
-    return (
-        batches.groupBy("primary_city", "date").agg(latest.alias("_v"))
-        .select("primary_city", "date", F.col("_v.order_count").cast("bigint").alias("order_count"),
-                F.col("_v.order_total_sum").cast("decimal(38,4)").alias("order_total_sum"))
-    )
+def current_city_daily(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Distinct orders and the sum of their totals per city and day."""
+    return city_sales(spark, state_dir).select("primary_city", "date", "order_count", "order_total_sum")
