@@ -44,9 +44,14 @@ def maximal(rows: DataFrame) -> DataFrame:
 
 
 def rendered(role: Column, text: Column, marks: tuple[str, str, str] = MARKS) -> Column:
-    """One turn between its marks; marks that a user typed are taken out of the text."""
-    typed = "|".join(rf"\Q{m.strip()}\E" for m in marks if m.strip())
-    return F.concat(F.lit(marks[0]), role, F.lit(marks[1]), F.regexp_replace(text, typed, ""), F.lit(marks[2]))
+    """One turn between its marks.
+
+    Marks that a user typed become a space, in the role as well, so that what stands around
+    one cannot join into another; marks must not hold blanks inside.  A role is one line.
+    """
+    typed = " ?(?:" + "|".join(rf"\Q{m.strip()}\E" for m in marks if m.strip()) + ")"
+    one_line = F.regexp_replace(F.regexp_replace(role, typed, " "), r"\s+", " ")
+    return F.concat(F.lit(marks[0]), one_line, F.lit(marks[1]), F.regexp_replace(text, typed, " "), F.lit(marks[2]))
 
 
 def collapse(turns: DataFrame, marks: tuple[str, str, str] = MARKS) -> DataFrame:

@@ -6,9 +6,10 @@ positive-unlabelled risk: the loss of unlabelled texts as harmless is corrected
 by the share of toxic ones among them, and never counts below zero.
 
 Inputs are words and beginnings of words that are far more frequent in confirmed
-texts than in unlabelled ones.  The fit uses at most ``CONFIRMED`` confirmed and
-``UNLABELLED`` unlabelled texts, picked by a hash of their ids; every text is
-scored.  Without confirmed texts, every score is the toxic share, 0.
+texts than in all others.  At most ``CONFIRMED`` confirmed texts are used, picked by a
+hash of their ids, and all unlabelled ones: these are dealt into shares of about
+``SHARE`` texts, a classifier is fitted to each share beside the confirmed texts, and
+the weights are averaged.  Without confirmed texts, every score is the toxic share, 0.
 A null or empty text gets the score of a text without any known word.
 """
 
@@ -25,7 +26,9 @@ from pyspark.sql import types as T
 from fleetlake.llm.common import read, stored
 
 CONFIRMED = 4_000
-UNLABELLED = 8_000
+SHARE = 8_000
+#: Confirmed texts that a feature must be in.
+LEAST = 6
 #: Features that the classifier may use, and lengths of the beginnings of words among them.
 FEATURES = 500
 BEGINNINGS = (4, 5)
@@ -69,35 +72,63 @@ def fit_risk(x: np.ndarray, confirmed: np.ndarray, prior: float, steps: int = 40
     return w
 
 
+def known_features(text: Column, names: list[str]) -> Column:
+    """The positions in ``names`` of a text's features."""
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def found(texts: pa.Array) -> pa.Array:
+        at = {name: i for i, name in enumerate(names)}
+        return pa.array((sorted(at[f] for f in at.keys() & features_of(t.as_py())) for t in texts), pa.list_(pa.int32()))
+
+    return found(text)
+
+
+def design(found: pa.Array, columns: np.ndarray) -> np.ndarray:
+    """A row per document, with ones in the columns of its features."""
+    x = np.zeros((len(found), len(columns)), np.float32)
+    row = np.repeat(np.arange(len(found)), np.diff(found.offsets.to_numpy()))
+    x[row, np.searchsorted(columns, found.flatten().to_numpy())] = 1
+    return x
+
+
 def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     """A weight per feature and the constant, from rows that are not held out."""
     learned = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
     prior = learned.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
     if not 0 < prior < 1:
         return {}, -30.0 if prior == 0 else 30.0
-    some = lambda rows, n: rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
-    picked = some(learned.where("toxic = 1"), CONFIRMED).withColumn("confirmed", F.lit(True)).union(
-        some(docs.where(~held_out(F.col("doc_id"))), UNLABELLED).withColumn("confirmed", F.lit(False)))
-    sample = stored(docs.join(F.broadcast(picked), "doc_id").select("confirmed", features("text").alias("found")),
-                    "toxicity-sample")
-    n = {r["confirmed"]: r["count"] for r in sample.groupBy("confirmed").count().collect()}
-    toxic, rest = F.count_if("confirmed"), F.count_if(~F.col("confirmed"))
-    by_chance = (rest + 1) * n.get(True, 0) / n.get(False, 1)  # confirmed texts with the feature, were it neutral
-    chosen = (sample.select("confirmed", F.explode("found").alias("feature")).groupBy("feature")
-              .agg(toxic.alias("toxic"), by_chance.alias("by_chance")).where("toxic > 5 * by_chance and toxic - by_chance > 5 * sqrt(by_chance + 1)")
-              .orderBy(F.desc(F.expr("toxic * ln(toxic / by_chance)")), "feature").limit(FEATURES))
-    names = [r["feature"] for r in chosen.select("feature").collect()]
-    known = F.array(*map(F.lit, names)) if names else F.array().cast("array<string>")
-    rows = sample.select("confirmed", F.array_intersect("found", known).alias("found")).collect()
-    at = {name: i for i, name in enumerate(names)}
-    x = np.zeros((len(rows), len(names)), np.float32)
-    for i, row in enumerate(rows):
-        x[i, [at[f] for f in row["found"]]] = 1
-    confirmed = np.array([r["confirmed"] for r in rows], bool)
-    if not confirmed.any() or confirmed.all():
+    picked = learned.where("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(CONFIRMED)
+    confirmed = stored(docs.join(F.broadcast(picked), "doc_id").select(features("text").alias("found")), "confirmed-toxic")
+    n_confirmed = confirmed.count()
+    frequent = confirmed.select(F.explode("found").alias("feature")).groupBy("feature").count().where(
+        F.col("count") >= LEAST).orderBy("feature").collect()
+    names, toxic = [r["feature"] for r in frequent], np.array([r["count"] for r in frequent], float)
+    rest = stored(docs.where(~held_out(F.col("doc_id"))).select("doc_id", known_features(F.col("text"), names).alias("found")),
+                  "unlabelled")
+    n_rest = rest.count()
+    if not n_confirmed or not n_rest:
         return {}, -30.0
-    weights = fit_risk(x, confirmed, prior)
-    return dict(zip(names, weights[:-1].tolist())), float(weights[-1])
+    by_chance = np.ones(len(names))  # confirmed texts that would have the feature, were it neutral
+    for r in rest.select(F.explode("found").alias("at")).groupBy("at").count().collect():
+        by_chance[r["at"]] += r["count"]
+    by_chance *= n_confirmed / n_rest
+    telling = np.flatnonzero((toxic > 5 * by_chance) & (toxic - by_chance > 5 * np.sqrt(by_chance + 1)))
+    gain = toxic[telling] * np.log(toxic[telling] / by_chance[telling])
+    columns = np.sort(telling[np.argsort(-gain, kind="stable")[:FEATURES]])
+    column_of = {names[c]: int(c) for c in columns}
+    known = pa.array([sorted(column_of[f] for f in column_of.keys() & set(r["found"])) for r in confirmed.collect()],
+                     pa.list_(pa.int32()))
+
+    def fit_share(share: pa.Table) -> pa.Table:
+        x = np.vstack([design(known, columns), design(share["found"].combine_chunks(), columns)])
+        weights = fit_risk(x, np.arange(len(x)) < len(known), prior)
+        return pa.table({"at": np.arange(len(weights)), "weight": weights.astype(float)})
+
+    shares = max(1, round(n_rest / SHARE))
+    chosen = F.array(*map(F.lit, columns.tolist())) if len(columns) else F.array().cast("array<int>")
+    fitted = rest.select(F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share"), F.array_sort(
+        F.array_intersect("found", chosen)).alias("found")).groupBy("share").applyInArrow(fit_share, "at long, weight double")
+    weights = [r["weight"] for r in fitted.groupBy("at").agg(F.avg("weight").alias("weight")).orderBy("at").collect()]
+    return dict(zip([names[c] for c in columns], weights[:-1])), weights[-1]
 
 
 def score(text: Column, weights: dict[str, float], constant: float) -> Column:
