@@ -115,7 +115,9 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     gain = toxic[telling] * np.log(toxic[telling] / by_chance[telling])
     columns = np.sort(telling[np.argsort(-gain, kind="stable")[:FEATURES]])
     column_of = {names[c]: int(c) for c in columns}
-    known = pa.array([sorted(column_of[f] for f in column_of.keys() & set(r["found"])) for r in confirmed.collect()],
+    telling_names = F.array(*map(F.lit, column_of)) if column_of else F.array().cast("array<string>")
+    known = pa.array([sorted(column_of[f] for f in r["found"]) for r in
+                      confirmed.select(F.array_intersect("found", telling_names).alias("found")).collect()],
                      pa.list_(pa.int32()))
 
     def fit_share(share: pa.Table) -> pa.Table:
@@ -126,7 +128,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     shares = max(1, round(n_rest / SHARE))
     chosen = F.array(*map(F.lit, columns.tolist())) if len(columns) else F.array().cast("array<int>")
     fitted = rest.select(F.pmod(F.xxhash64("doc_id"), F.lit(shares)).alias("share"), F.array_sort(
-        F.array_intersect("found", chosen)).alias("found")).groupBy("share").applyInArrow(fit_share, "at long, weight double")
+        F.array_intersect("found", chosen)).alias("found")).repartition(shares, "share").groupBy("share").applyInArrow(
+        fit_share, "at long, weight double")
     weights = [r["weight"] for r in fitted.groupBy("at").agg(F.avg("weight").alias("weight")).orderBy("at").collect()]
     return dict(zip([names[c] for c in columns], weights[:-1])), weights[-1]
 
