@@ -13,4 +13,7 @@ job that applies it to a data folder:
     html_text      main text of web pages
     chat           logged conversations, collapsed and rendered
     toxicity       toxicity scores learned from confirmed and unlabelled text
+    alignment      which tokens of two tokenizers stand for each other
+    spelling       spelling variants of frequent words
+    secrets        secrets, and credential parts that tell only together
 """
