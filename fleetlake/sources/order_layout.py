@@ -28,7 +28,7 @@ def dated_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
         F.when((F.min(date) == F.max(date)) & (F.count(date) == F.count("*")), F.min(date)).alias(ORDER_DATE))
     known = lines.where("order_id is not null").join(dates, "order_id", "left")
     unknown = lines.where("order_id is null").withColumn(ORDER_DATE, F.lit(None).cast("date"))
-    return known.unionByName(unknown)
+    return known.unionByName(unknown).select(*lines.columns, ORDER_DATE)
 
 
 def write_orders_by_date(spark: SparkSession, data_dir: str, target_root: str) -> str:
