@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from fleetlake.functions.dates import month_label
 from fleetlake.operators.asof import asof_join
 from fleetlake.plans.orders import ORDERS_DATED_VIEW_SQL, orders_dated_view
+from fleetlake.session import checkpoint_root
 from fleetlake.sources.tables import Tables
 
 PRICES = ("sale_price_usd", "cost_of_goods_usd")
+#: Days compared on each side of a price change.
+PRICE_SPAN = 28
 
 
 def menu_versions(versions: DataFrame) -> DataFrame:
@@ -36,6 +39,52 @@ def menu_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         money(F.col("margin_usd") - F.lag("margin_usd").over(by_date)).alias("margin_change_usd"))
 
 
+def sale_price_changes(periods: DataFrame) -> DataFrame:
+    """Those of the ``menu_price_changes`` at which the sale price went from one known value to another.
+
+    ``previous_change`` and ``next_change`` are the dates of the item's neighbouring ones.
+    """
+    by_date = Window.partitionBy("menu_item_id").orderBy("valid_from")
+    before = F.lag("sale_price_usd").over(by_date)
+    return (periods.select("menu_item_id", "valid_from", before.alias("old_price_usd"), F.col("sale_price_usd").alias("new_price_usd"))
+            .where("old_price_usd != new_price_usd")
+            .select("*", F.lag("valid_from").over(by_date).alias("previous_change"),
+                    F.lead("valid_from").over(by_date).alias("next_change")))
+
+
+def price_change_effect_report(periods: DataFrame, orders_dated: DataFrame, span: int = PRICE_SPAN) -> DataFrame:
+    """Units sold per day in the ``span`` days before and after each change of a sale price.
+
+    Days that belong to another price of the item, or on which nothing at all was recorded
+    yet or any more, are left out.  Lines are first summed per item and day; each change then
+    looks up its own days, so no range of dates is compared with another.
+    """
+    checkpoint_root(orders_dated.sparkSession)
+    daily = orders_dated.where("date is not null").groupBy("menu_item_id", "date").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units")).checkpoint()
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    day = F.explode(F.sequence(F.date_sub("valid_from", span), F.date_add("valid_from", span - 1)))
+    changes = sale_price_changes(periods)
+    days = changes.select("menu_item_id", "valid_from", "previous_change", "next_change", day.alias("date")).where(
+        F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+        & (F.col("previous_change").isNull() | (F.col("date") >= F.col("previous_change")))
+        & (F.col("next_change").isNull() | (F.col("date") < F.col("next_change"))))
+    sold = days.join(daily, ["menu_item_id", "date"], "left")
+    sides = {"before": F.col("date") < F.col("valid_from"), "after": F.col("date") >= F.col("valid_from")}
+    totals = sold.groupBy("menu_item_id", "valid_from").agg(
+        *[F.count_if(side).alias(f"n_{name}") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.coalesce("units", F.lit(0)))).cast("double").alias(f"units_{name}") for name, side in sides.items()])
+    return changes.join(totals, ["menu_item_id", "valid_from"], "left").select(
+        "menu_item_id", "valid_from", "old_price_usd", "new_price_usd",
+        *[F.coalesce(f"n_{name}", F.lit(0)).cast("int").alias(f"days_{name}") for name in sides],
+        *[F.try_divide(f"units_{name}", f"n_{name}").alias(f"units_per_day_{name}") for name in sides])
+
+
+def price_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Job: units of an item sold per day before and after each change of its price."""
+    return price_change_effect_report(menu_price_changes(spark, data_dir), orders_dated_view(Tables(spark, data_dir)))
+
+
 def brand_margin_report(orders_dated: DataFrame, versions: DataFrame) -> DataFrame:
     """Monthly revenue, cost and margin per brand, and the sales for which no cost is known.
 
@@ -94,3 +143,23 @@ SELECT truck_brand_name, strftime(date, '%Y-%m') AS month,
        COALESCE(SUM(price) FILTER (quantity * unit_cost IS NULL), 0) AS uncosted_sales
 FROM x GROUP BY truck_brand_name, strftime(date, '%Y-%m')
 """
+
+PRICE_CHANGE_EFFECT_SQL = f"""
+WITH p AS (SELECT *, lag(sale_price_usd) OVER (PARTITION BY menu_item_id ORDER BY valid_from) AS old
+           FROM ({MENU_PRICE_CHANGES_SQL}) m),
+c AS (SELECT menu_item_id, valid_from, old, sale_price_usd AS new, lag(valid_from) OVER o AS prev, lead(valid_from) OVER o AS next
+      FROM p WHERE old <> sale_price_usd WINDOW o AS (PARTITION BY menu_item_id ORDER BY valid_from)),
+o AS MATERIALIZED (SELECT date, menu_item_id, quantity FROM ({ORDERS_DATED_VIEW_SQL}) v),
+b AS (SELECT c.*, greatest(valid_from - 28, prev, (SELECT MIN(date) FROM o)) AS b0,
+             least(valid_from, (SELECT MAX(date) FROM o) + 1) AS b1,
+             greatest(valid_from, (SELECT MIN(date) FROM o)) AS a0,
+             least(valid_from + 28, next, (SELECT MAX(date) FROM o) + 1) AS a1 FROM c),
+d AS (SELECT *, greatest(date_diff('day', CAST(b0 AS DATE), CAST(b1 AS DATE)), 0) AS nb,
+             greatest(date_diff('day', CAST(a0 AS DATE), CAST(a1 AS DATE)), 0) AS na FROM b)
+SELECT d.menu_item_id, valid_from, old AS old_price_usd, new AS new_price_usd,
+       CAST(nb AS INTEGER) AS days_before, CAST(na AS INTEGER) AS days_after,
+       COALESCE(SUM(quantity) FILTER (date >= b0 AND date < b1), 0) / CAST(nullif(nb, 0) AS DOUBLE) AS units_per_day_before,
+       COALESCE(SUM(quantity) FILTER (date >= a0 AND date < a1), 0) / CAST(nullif(na, 0) AS DOUBLE) AS units_per_day_after
+FROM d LEFT JOIN o ON o.menu_item_id = d.menu_item_id AND o.date BETWEEN valid_from - 28 AND valid_from + 28
+GROUP BY d.menu_item_id, valid_from, old, new, nb, na
+"""

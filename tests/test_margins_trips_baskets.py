@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 CASES = [
     (margins.menu_price_changes, margins.MENU_PRICE_CHANGES_SQL),
     (margins.brand_margin_by_month, margins.BRAND_MARGIN_BY_MONTH_SQL),
+    (margins.price_change_effect, margins.PRICE_CHANGE_EFFECT_SQL),
     (trips.truck_daily_distance, trips.TRUCK_DAILY_DISTANCE_SQL),
     (baskets.items_bought_together, baskets.ITEMS_BOUGHT_TOGETHER_SQL),
 ]
@@ -42,6 +43,17 @@ def test_price_periods_merge_equal_versions_and_keep_returning_prices(spark, scr
     assert found == [(7, 1, 3, 2, None), (7, 3, 5, None, None), (7, 5, 6, 1, None), (7, 6, None, 2, 1), (8, 1, None, None, None)]
 
 
+def test_price_effect_counts_only_days_of_the_two_prices(spark):
+    day = lambda n: dt.date(2022, 1, 1) + dt.timedelta(days=n)
+    periods = spark.createDataFrame([(7, day(0), Decimal(3)), (7, day(10), Decimal(4)), (7, day(12), Decimal(4)), (7, day(15), Decimal(3)),
+                                     (7, day(40), None), (7, day(41), Decimal(5)), (8, day(5), Decimal(1)), (8, day(90), Decimal(2))],
+                                    "menu_item_id long, valid_from date, sale_price_usd decimal(38,4)")
+    sold = spark.createDataFrame([(day(4), 7, 12), (day(9), 7, None), (day(10), 7, 2), (day(14), 7, 3), (day(15), 7, 26), (day(42), 9, 1)],
+                                 "date date, menu_item_id long, quantity int")
+    found = {tuple(r)[:2] + tuple(r)[4:] for r in margins.price_change_effect_report(periods, sold).collect()}
+    assert found == {(7, day(10), 6, 5, 2.0, 1.0), (7, day(15), 5, 28, 1.0, 26 / 28), (8, day(90), 0, 0, None, None)}
+
+
 def test_asof_join_takes_the_last_version_even_without_a_value(spark):
     rows = spark.createDataFrame([(7, dt.date(2022, 1, n)) for n in (1, 2, 3, 9)] + [(9, dt.date(2022, 1, 5))], "menu_item_id long, day date")
     known = versions(spark, [(1, 7, 2, 5, 1), (2, 7, 3, None, 1)])
