@@ -46,3 +46,27 @@ def transitive_closure(start: DataFrame, edges: DataFrame) -> DataFrame:
         seen = seen.unionByName(candidates).checkpoint()
         frontier = candidates
     return seen
+
+
+def groups_by_shared_keys(memberships: DataFrame) -> DataFrame:
+    """``node`` and ``root``: the smallest node linked with it, directly or through chains.
+
+    ``memberships`` holds ``(node, key)`` rows; nodes with a common key are linked.  Nodes
+    that share no key with another have no row.  In each round every key takes the
+    smallest root among its nodes, every node the smallest among its keys, and roots
+    are followed one step further, so no pairs within a key are formed and long chains
+    shrink fast.  Roots only ever get smaller, so an unchanged sum ends the loop.
+    """
+    checkpoint_root(memberships.sparkSession)
+    shared = memberships.groupBy("key").agg(F.min("node").alias("_low"), F.max("node").alias("_high")).where("_low < _high")
+    links = memberships.join(shared.select("key"), "key", "left_semi").distinct().checkpoint()
+    total = lambda rows: rows.agg(F.sum(F.col("root").cast("decimal(38,0)"))).first()[0]
+    roots = links.select("node", F.col("node").alias("root")).distinct().checkpoint()
+    before, now = None, total(roots)
+    while now != before:
+        per_key = links.join(roots, "node").groupBy("key").agg(F.min("root").alias("root"))
+        lower = links.join(per_key, "key").groupBy("node").agg(F.min("root").alias("root")).checkpoint()
+        further = lower.select(F.col("node").alias("_at"), F.col("root").alias("_next"))
+        roots = lower.join(further, F.col("root") == F.col("_at")).select("node", F.col("_next").alias("root")).checkpoint()
+        before, now = now, total(roots)
+    return roots
