@@ -8,7 +8,7 @@ Layout:
     sources/    declared schemas, table readers, CSV loads, catalog jobs
     functions/  Column-level helpers: geography, masks, units, dates
     operators/  reusable multi-step operators (array-overlap join, graph
-                closure, versioned tables, running thresholds)
+                closure, as-of join, running thresholds)
     plans/      the views and reports, one module per subject
     streaming/  file-stream loads and the streaming daily rollup
 """

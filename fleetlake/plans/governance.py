@@ -148,54 +148,25 @@ def insert_policy_rows(mapping: DataFrame, rows) -> DataFrame:
     return mapping.unionByName(mapping.sparkSession.createDataFrame(list(rows), POLICY_SCHEMA))
 
 
-class PolicyRegistry:
-    """Which row policy (a mapping table) guards which table column.
-
-    Governed reads ask the registry, so a policy attached once applies to
-    every view built on the table until it is detached.
-    """
-
-    def __init__(self):
-        self._attached: dict[str, tuple[str, DataFrame]] = {}
-
-    def attach(self, table: str, column: str, mapping: DataFrame) -> None:
-        self._attached[table] = (column, mapping)
-
-    def detach(self, table: str) -> None:
-        self._attached.pop(table, None)
-
-    def apply(self, table: str, df: DataFrame, role: str) -> DataFrame:
-        if table not in self._attached:
-            return df
-        column, mapping = self._attached[table]
-        return row_policy_view(df, role, mapping, column)
-
-
 def row_policy_filter(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,
                       mapping: DataFrame | None = None) -> DataFrame:
     """Job: the customer rows visible to ``role`` under the row policy.
 
-    Creates the mapping table (or takes the given one), attaches the policy
-    to the customer table's city column, reads through it, and detaches it.
+    The policy is a mapping table of roles and cities, by default one with the test role's city.
     """
     if mapping is None:
         mapping = insert_policy_rows(spark.createDataFrame([], POLICY_SCHEMA),
                                      DEFAULT_POLICY_ROWS)
-    registry = PolicyRegistry()
-    registry.attach("customer_loyalty", "city", mapping)
-    visible = registry.apply("customer_loyalty", Tables(spark, data_dir).customer_loyalty, role)
-    registry.detach("customer_loyalty")
-    return visible
+    return row_policy_view(Tables(spark, data_dir).customer_loyalty, role, mapping, "city")
 
 
 def governed_customers(t: Tables, role: str, mapping: DataFrame | None,
                        row_policy: bool = True) -> DataFrame:
     """Customer rows and values ``role`` may see: row policy first, then masks."""
-    policies = PolicyRegistry()
+    customers = t.customer_loyalty
     if row_policy:
-        policies.attach("customer_loyalty", "city",
-                        mapping if mapping is not None else policy_table(t.spark))
-    return mask_by_tag_view(policies.apply("customer_loyalty", t.customer_loyalty, role), role)
+        customers = row_policy_view(customers, role, mapping if mapping is not None else policy_table(t.spark), "city")
+    return mask_by_tag_view(customers, role)
 
 
 def governed_top_customers(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,

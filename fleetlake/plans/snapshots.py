@@ -1,29 +1,34 @@
-"""The truck-repair workflow on versioned tables.
-
-A development copy of the truck table is cloned, corrected, extended with
-an age column, given a deliberately wrong backfill, restored to the version
-before that statement (found in the change log), backfilled correctly and
-promoted to production by a swap; production is then dropped by mistake and
-recovered.  Each job below runs the workflow up to one step in a fresh
-store under the cluster's checkpoint folder and returns that step's table.
-The production data folder is only ever pointed at, never rewritten.
+"""Repair of the truck table in a development copy, which is then promoted to production.
+
+The copy is corrected, extended with an age column, given a wrong age, restored to the rows
+before that update (found in the log of changes), given the right age and exchanged with
+production; production is then dropped by mistake and recovered.
+
+Each step is a DataFrame saved as new Parquet files, to which the table's name, a view, is
+turned.  Files are never changed or removed, so earlier states stay readable.  Each job runs
+the steps up to its own in a new folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.dates import as_of_date
-from fleetlake.operators.versioned import VersionStore
 from fleetlake.plans.usage import statement_history_search_report
 from fleetlake.session import work_dir
 from fleetlake.sources.tables import read_table, table_path
 
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
 PROD, DEV = "truck", "truck_dev"
+#: The development table's full name in logged statements.
+DEV_NAME = "pos_db.raw_pos.truck_dev"
+CHANGES = ("query_id string, query_text string, user_name string, query_type string, start_time timestamp_ntz, "
+           "table_name string, files string")
 AGE_TYPE = "decimal(4,0)"
 #: The known misspelling of a truck make and its correction.
 MAKE_TYPO, MAKE_FIXED = "Ford_", "Ford"
@@ -51,140 +56,181 @@ def wrong_age(as_of: dt.date) -> Column:
     return F.round(F.try_divide(F.year(as_of_date(as_of)), F.col("year")))
 
 
-class TruckRepair:
-    """The repair workflow over one store, step by step."""
-
-    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None,
-                 as_of: dt.date = DEFAULT_AS_OF):
-        self.spark = spark
-        self.as_of = as_of
-        self.store = VersionStore(spark, root or work_dir(spark, "truck-repair"))
-        self.store.register(PROD, table_path(data_dir, "truck"))
-        self.wrong_statement: str | None = None
-
-    def _as_of_sql(self) -> str:
-        return "CURRENT_DATE()" if self.as_of is None else f"DATE '{self.as_of}'"
-
-    def clone(self):
-        self.store.clone(PROD, DEV)
-        return self
-
-    def fix_make(self):
-        self.store.update(DEV, "make", F.lit(MAKE_FIXED), F.col("make") == MAKE_TYPO,
-                          text=f"UPDATE pos_db.raw_pos.{DEV} SET make = '{MAKE_FIXED}' "
-                               f"WHERE make = '{MAKE_TYPO}'")
-        return self
-
-    def add_age(self):
-        self.store.add_column(DEV, "truck_age", AGE_TYPE)
-        return self
-
-    def wrong_backfill(self):
-        self.store.update(DEV, "truck_age", wrong_age(self.as_of),
-                          text=f"UPDATE pos_db.raw_pos.{DEV} SET truck_age = "
-                               f"(YEAR({self._as_of_sql()}) / year)")
-        return self
-
-    def find_wrong_statement(self) -> str:
-        log = self.store.history().where(F.col("table_name") == DEV)
-        found = statement_history_search_report(log, "UPDATE", f"pos_db.raw_pos.{DEV}")
-        self.wrong_statement = found.first().query_id
-        return self.wrong_statement
-
-    def restore(self):
-        self.store.restore(DEV, self.wrong_statement or self.find_wrong_statement())
-        return self
-
-    def backfill(self):
-        self.store.update(DEV, "truck_age", right_age(self.as_of),
-                          text=f"UPDATE pos_db.raw_pos.{DEV} SET truck_age = "
-                               f"(YEAR({self._as_of_sql()}) - year)")
-        return self
-
-    def swap(self):
-        self.store.swap(PROD, DEV)
-        return self
-
-    def drop_undrop(self):
-        self.store.drop(PROD)
-        self.store.undrop(PROD)
-        return self
-
-    def drop_dev(self):
-        self.store.drop(DEV, if_exists=True)
-        return self
-
-    def drop_age_column(self):
-        self.store.drop_column(PROD, "truck_age")
-        return self
+def make_fixed(trucks: DataFrame) -> DataFrame:
+    right = F.when(F.col("make") == MAKE_TYPO, F.lit(MAKE_FIXED)).otherwise(F.col("make"))
+    return trucks.withColumn("make", right)
+
+
+def with_age(trucks: DataFrame, age: Column | None = None) -> DataFrame:
+    """The trucks with ``truck_age`` set to ``age``, or empty."""
+    return trucks.withColumn("truck_age", (F.lit(None) if age is None else age).cast(AGE_TYPE))
+
+
+@dataclass(frozen=True)
+class Workspace:
+    """The names truck and truck_dev of one repair: views of ``database`` over files in ``folder``."""
+
+    spark: SparkSession
+    folder: str
+    database: str = "truck_repair"
 
     def read(self, table: str) -> DataFrame:
-        return self.store.read(table)
+        return self.spark.table(f"{self.database}.{table}")
+
+    def changes(self) -> DataFrame:
+        """The log: one row per changed table and statement, with the files that the table had from then on."""
+        return self.spark.read.schema(CHANGES).parquet(f"{self.folder}/changes")
+
+    def log(self, query_type: str, text: str, files: dict[str, str | None]) -> None:
+        now, query_id = dt.datetime.now(), str(uuid.uuid4())
+        rows = [(query_id, text, "fleetlake", query_type, now, table, path) for table, path in files.items()]
+        self.spark.createDataFrame(rows, CHANGES).coalesce(1).write.mode("append").parquet(f"{self.folder}/changes")
+
+    def point(self, query_type: str, text: str, files: dict[str, str]) -> None:
+        """Log the statement, then turn each table's name to its files."""
+        self.log(query_type, text, files)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        for table, path in files.items():
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.database}.{table} AS SELECT * FROM parquet.`{path}`")
+
+    def save(self, table: str, rows: DataFrame, query_type: str, text: str) -> None:
+        """Write the table's new rows beside its earlier ones, which stay readable."""
+        path = f"{self.folder}/{table}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        self.point(query_type, text, {table: path})
+
+    def files(self, table: str) -> str:
+        """Where the table's last rows are, even if its name was dropped."""
+        return self.changes().where((F.col("table_name") == table) & F.col("files").isNotNull()).orderBy(
+            F.col("start_time").desc()).first().files
+
+    def read_before(self, table: str, query_id: str) -> DataFrame:
+        """The table's rows just before a statement."""
+        earlier = F.lag("files").over(Window.partitionBy("table_name").orderBy("start_time"))
+        found = self.changes().withColumn("_earlier", earlier).where(
+            (F.col("query_id") == query_id) & (F.col("table_name") == table)).first()
+        return self.spark.read.parquet(found._earlier)
+
+
+def workspace(spark: SparkSession, data_dir: str, folder: str | None = None) -> Workspace:
+    """A new repair, in which truck is the production table of ``data_dir`` as it stands."""
+    w = Workspace(spark, folder or work_dir(spark, "truck-repair"))
+    w.point("CREATE_TABLE", f"register {PROD}", {PROD: table_path(data_dir, "truck")})
+    return w
+
+
+def clone(w: Workspace) -> Workspace:
+    """truck_dev starts from truck's files; both are only ever replaced, so neither sees the other's changes."""
+    w.point("CREATE_TABLE_CLONE", f"clone {PROD} as {DEV}", {DEV: w.files(PROD)})
+    return w
+
+
+def fix_make(w: Workspace) -> Workspace:
+    clone(w).save(DEV, make_fixed(w.read(DEV)), "UPDATE", f"update {DEV_NAME}: make {MAKE_TYPO} is {MAKE_FIXED}")
+    return w
+
+
+def add_age(w: Workspace) -> Workspace:
+    fix_make(w).save(DEV, with_age(w.read(DEV)), "ALTER_TABLE_ADD_COLUMN", f"add truck_age to {DEV_NAME}")
+    return w
+
+
+def set_age(w: Workspace, age: Column, how: str) -> Workspace:
+    w.save(DEV, with_age(w.read(DEV), age), "UPDATE", f"update {DEV_NAME}: truck_age is {how}")
+    return w
+
+
+def set_wrong_age(w: Workspace, as_of: dt.date | None) -> Workspace:
+    return set_age(add_age(w), wrong_age(as_of), "this year divided by the model year")
+
+
+def last_update(w: Workspace) -> str:
+    """Id of the latest update of truck_dev."""
+    return statement_history_search_report(w.changes(), "UPDATE", DEV_NAME).first().query_id
+
+
+def restore(w: Workspace, as_of: dt.date | None = DEFAULT_AS_OF) -> Workspace:
+    """Set a wrong age, then bring back the rows before that update as the newest ones."""
+    wrong = last_update(set_wrong_age(w, as_of))
+    w.save(DEV, w.read_before(DEV, wrong), "CREATE_TABLE_AS_SELECT", f"restore {DEV_NAME} to before {wrong}")
+    return w
+
+
+def swap(w: Workspace) -> Workspace:
+    w.point("ALTER_TABLE_SWAP", f"swap {PROD} and {DEV}", {PROD: w.files(DEV), DEV: w.files(PROD)})
+    return w
+
+
+def promote(w: Workspace, as_of: dt.date | None) -> Workspace:
+    """Restore, set the right age, and exchange the development table with production."""
+    return swap(set_age(restore(w, as_of), right_age(as_of), "this year less the model year"))
+
+
+def drop(w: Workspace, table: str) -> Workspace:
+    """Remove the name, if it is there; the rows stay where they are."""
+    if w.spark.catalog.tableExists(f"{w.database}.{table}"):
+        w.log("DROP", f"drop {table}", {table: None})
+        w.spark.sql(f"DROP VIEW {w.database}.{table}")
+    return w
+
+
+def undrop(w: Workspace, table: str) -> Workspace:
+    w.point("UNDROP", f"undrop {table}", {table: w.files(table)})
+    return w
 
 
 def clone_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: truck_dev right after cloning the production truck table."""
-    return TruckRepair(spark, data_dir).clone().read(DEV)
+    return clone(workspace(spark, data_dir)).read(DEV)
 
 
 def fix_truck_make(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: truck_dev after correcting the misspelt make."""
-    return TruckRepair(spark, data_dir).clone().fix_make().read(DEV)
+    return fix_make(workspace(spark, data_dir)).read(DEV)
 
 
 def add_truck_age_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: truck_dev with an empty four-digit age column."""
-    return TruckRepair(spark, data_dir).clone().fix_make().add_age().read(DEV)
+    return add_age(workspace(spark, data_dir)).read(DEV)
 
 
-def backfill_truck_age(spark: SparkSession, data_dir: str,
-                       as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def backfill_truck_age(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Job: truck_dev with ages filled from the model year."""
-    return TruckRepair(spark, data_dir, as_of=as_of).clone().fix_make().add_age() \
-        .backfill().read(DEV)
+    return set_age(add_age(workspace(spark, data_dir)), right_age(as_of), "this year less the model year").read(DEV)
 
 
 def read_before_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: truck_dev as it was just before the wrong backfill."""
-    repair = TruckRepair(spark, data_dir).clone().fix_make().add_age().wrong_backfill()
-    return repair.store.read_before(DEV, repair.find_wrong_statement())
+    w = set_wrong_age(workspace(spark, data_dir), DEFAULT_AS_OF)
+    return w.read_before(DEV, last_update(w))
 
 
 def restore_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: truck_dev after restoring the version before the wrong backfill."""
-    return TruckRepair(spark, data_dir).clone().fix_make().add_age().wrong_backfill() \
-        .restore().read(DEV)
-
-
-def _repaired(spark: SparkSession, data_dir: str, as_of: dt.date) -> TruckRepair:
-    return TruckRepair(spark, data_dir, as_of=as_of).clone().fix_make().add_age() \
-        .wrong_backfill().restore().backfill()
+    """Job: truck_dev after restoring the rows before the wrong backfill."""
+    return restore(workspace(spark, data_dir)).read(DEV)
 
 
-def swap_tables(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
-                ) -> DataFrame:
+def swap_tables(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Job: the rows named truck after promoting the repaired copy."""
-    return _repaired(spark, data_dir, as_of).swap().read(PROD)
+    return promote(workspace(spark, data_dir), as_of).read(PROD)
 
 
-def drop_undrop(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
-                ) -> DataFrame:
+def drop_undrop(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Job: production trucks after a mistaken drop and the undrop."""
-    return _repaired(spark, data_dir, as_of).swap().drop_undrop().read(PROD)
+    return undrop(drop(promote(workspace(spark, data_dir), as_of), PROD), PROD).read(PROD)
 
 
-def drop_truck_age_column(spark: SparkSession, data_dir: str,
-                          as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+def drop_truck_age_column(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Job: production trucks with the age column removed again."""
-    return _repaired(spark, data_dir, as_of).swap().drop_age_column().read(PROD)
+    w = promote(workspace(spark, data_dir), as_of)
+    w.save(PROD, w.read(PROD).drop("truck_age"), "ALTER_TABLE_DROP_COLUMN", f"drop truck_age from {PROD}")
+    return w.read(PROD)
 
 
-def truck_repair(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF
-                 ) -> DataFrame:
+def truck_repair(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Job: the whole repair; Ford trucks of the final production table."""
-    repair = _repaired(spark, data_dir, as_of).swap().drop_undrop().drop_dev()
-    return repair.read(PROD).where(F.col("make") == MAKE_FIXED) \
-        .select("truck_id", "year", "make", "truck_age")
+    w = drop(undrop(drop(promote(workspace(spark, data_dir), as_of), PROD), PROD), DEV)
+    return w.read(PROD).where(F.col("make") == MAKE_FIXED).select("truck_id", "year", "make", "truck_age")
 
 
 # Reference SQL (DuckDB dialect) for the states of the workflow.

@@ -102,15 +102,13 @@ def test_privilege_audits_run(spark, small_dir):
     assert listing and all("POS" in r.name for r in listing)
 
 
-def test_policy_registry_attach_and_detach(spark, odd_dir):
+def test_row_policy_with_repeated_and_further_mappings(spark, odd_dir):
     customers = gov.Tables(spark, odd_dir).customer_loyalty
-    registry = gov.PolicyRegistry()
-    mapping = gov.insert_policy_rows(gov.policy_table(spark), [("POS_TEST_ROLE", "Fenzitor")])
-    registry.attach("customer_loyalty", "city", mapping)
-    visible = registry.apply("customer_loyalty", customers, "pos_test_role")
+    mapping = gov.insert_policy_rows(gov.policy_table(spark), [("POS_TEST_ROLE", "Fenzitor"), ("OTHER", "Monpaja")])
+    visible = gov.row_policy_view(customers, "pos_test_role", mapping)
     assert visible.count() == customers.where(F.col("city") == "Fenzitor").count()
-    registry.detach("customer_loyalty")
-    assert registry.apply("customer_loyalty", customers, "pos_test_role").count() == \
+    assert gov.row_policy_view(customers, "unmapped", mapping).isEmpty()
+    assert gov.governed_customers(gov.Tables(spark, odd_dir), "pos_test_role", mapping, row_policy=False).count() == \
         customers.count()
 
 

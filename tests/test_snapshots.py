@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 
-from fleetlake.operators.versioned import TableMissing, VersionStore
 from fleetlake.plans import snapshots as snap
 from tests.oracle import assert_same
 
@@ -25,47 +24,37 @@ def test_workflow_state_matches_sql(spark, odd_dir, job, sql, ordered):
     assert_same(job(spark, odd_dir), odd_dir, sql, ordered=ordered)
 
 
-def test_every_state_of_the_workflow(spark, odd_dir, scratch):
-    root = f"{scratch}/repair"
-    r = snap.TruckRepair(spark, odd_dir, root=root)
-    prod_before = r.read(snap.PROD).collect()
-    r.clone().fix_make()
-    assert r.read(snap.PROD).where(F.col("make") == "Ford_").count() > 0
-    r.add_age().wrong_backfill()
-    ages = {row.truck_age for row in r.read(snap.DEV).where(F.col("year").isNotNull()).collect()}
-    assert ages == {1}
-    r.restore()
-    assert r.read(snap.DEV).where(F.col("truck_age").isNotNull()).count() == 0
-    # the wrong version stays in the history
-    wrong = r.wrong_statement
-    assert any(e.query_id == wrong for e in r.store.entries)
-    r.backfill().swap()
-    assert sorted(map(tuple, r.read(snap.DEV).collect())) == sorted(map(tuple, prod_before))
-    r.store.drop(snap.PROD)
-    with pytest.raises(TableMissing):
-        r.read(snap.PROD)
-    r.store.undrop(snap.PROD)
-    assert "truck_age" in r.read(snap.PROD).columns
-    # two swaps change nothing
-    before = sorted(map(tuple, r.read(snap.PROD).collect()))
-    r.store.swap(snap.PROD, snap.DEV)
-    r.store.swap(snap.PROD, snap.DEV)
-    assert sorted(map(tuple, r.read(snap.PROD).collect())) == before
-    # the log rebuilds the same pointers in a new session
-    reopened = VersionStore.open(spark, root)
-    assert reopened.current_path(snap.PROD) == r.store.current_path(snap.PROD)
-    assert r.store.drop("no_such_table", if_exists=True) is None
-
-
-def test_insert_appends_a_version(spark, odd_dir, scratch):
-    r = snap.TruckRepair(spark, odd_dir, root=f"{scratch}/insert").clone()
-    before = r.read(snap.DEV).count()
-    extra = r.read(snap.DEV).limit(2)
-    r.store.insert(snap.DEV, extra)
-    assert r.read(snap.DEV).count() == before + 2
-    assert r.read(snap.PROD).count() == before
-
-
-def test_open_empty_store(spark, scratch):
-    store = VersionStore.open(spark, f"{scratch}/empty-store")
-    assert store.entries == [] and not store.exists("truck")
+def rows(frame):
+    return sorted(map(str, frame.collect()))
+
+
+def test_changes_of_one_table_never_reach_the_other(spark, odd_dir, scratch):
+    w = snap.workspace(spark, odd_dir, f"{scratch}/repair")
+    production = rows(w.read(snap.PROD))
+    snap.set_wrong_age(w, snap.DEFAULT_AS_OF)
+    assert rows(w.read(snap.PROD)) == production and any("Ford_" in r for r in production)
+    assert {r.truck_age for r in w.read(snap.DEV).where("year is not null").collect()} == {1}
+    copy = rows(w.read(snap.DEV))
+    w.save(snap.PROD, w.read(snap.PROD).union(w.read(snap.PROD).limit(2)), "INSERT", "insert two trucks")
+    assert w.read(snap.PROD).count() == len(production) + 2 and rows(w.read(snap.DEV)) == copy
+
+
+def test_history_swap_and_drop(spark, odd_dir, scratch):
+    w = snap.workspace(spark, odd_dir, f"{scratch}/history")
+    production = rows(w.read(snap.PROD))
+    snap.restore(w)
+    assert w.read(snap.DEV).where("truck_age is not null").isEmpty()
+    # The wrong rows stay in the history, as the state before the restore.
+    restored = w.changes().where("query_type = 'CREATE_TABLE_AS_SELECT'").first().query_id
+    assert {r.truck_age for r in w.read_before(snap.DEV, restored).where("year is not null").collect()} == {1}
+    repaired = rows(w.read(snap.DEV))
+    snap.swap(w)
+    assert rows(w.read(snap.PROD)) == repaired and rows(w.read(snap.DEV)) == production
+    snap.swap(w)
+    assert rows(w.read(snap.PROD)) == production and rows(w.read(snap.DEV)) == repaired
+    snap.drop(snap.drop(w, snap.PROD), snap.PROD)  # a second drop is no error
+    with pytest.raises(AnalysisException):
+        w.read(snap.PROD)
+    assert rows(snap.undrop(w, snap.PROD).read(snap.PROD)) == production
+    logged = [r.query_type for r in w.changes().where("table_name = 'truck'").orderBy("start_time").collect()]
+    assert logged == ["CREATE_TABLE", "ALTER_TABLE_SWAP", "ALTER_TABLE_SWAP", "DROP", "UNDROP"]
