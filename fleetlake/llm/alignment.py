@@ -36,6 +36,8 @@ from fleetlake.llm.common import read, stored
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a chunk; a longer text is a chunk of its own.
 CHUNK_CHARS = 1_000_000
+#: Chunks that a task holds at once when it writes or reads them; otherwise it would hold a whole file of them.
+CHUNKS_TOGETHER = 4
 #: Links of a group above which repeated ids are folded before they are paired.
 WIDE = 4_096
 
@@ -200,7 +202,7 @@ def align(docs: DataFrame, rank_file: bytes, piece_model: bytes) -> DataFrame:
         pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, CHUNK_SCHEMA)
-    return stored(rows.withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks")
+    return stored(rows.withColumn("chunk", F.monotonically_increasing_id()), "aligned-chunks", CHUNKS_TOGETHER)
 
 
 def pairs_of(chunks: DataFrame) -> DataFrame:

@@ -33,11 +33,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared folder and read back, so nothing above recomputes it."""
+def stored(df: DataFrame, name: str, rows_together: int | None = None) -> DataFrame:
+    """``df`` written once to the shared folder and read back, so nothing above recomputes it.
+
+    Rows of a megabyte or more need ``rows_together``: no more of them are then held in memory
+    at once, neither to be written nor to be read.
+    """
     bound_batches(df.sparkSession)
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    bound = {"parquet.block.row.count.limit": rows_together} if rows_together else {}
+    df.write.options(**bound).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

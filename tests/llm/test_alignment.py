@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -89,3 +90,14 @@ def test_wide_groups_are_folded_exactly():
     for group, x, y, n in zip(*alignment.link(group_a, a, group_b, b, 3)):
         found[int(group), int(x), int(y)] += int(n)
     assert found == Counter((int(g), int(x), int(y)) for g, x in zip(group_a, a) for h, y in zip(group_b, b) if g == h)
+
+
+def test_few_chunks_are_held_at_once(spark):
+    with open(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", "rb") as f:
+        files = read_ranks(), f.read()
+    many = alignment.CHUNKS_TOGETHER + 1
+    long_texts = spark.range(0, many, 1, 1).selectExpr("id as doc_id", f"repeat('so be it ', {alignment.CHUNK_CHARS // 9 + 1}) as text")
+    chunks = alignment.align(long_texts, *files)
+    groups = [g for path in chunks.inputFiles() for m in [pq.ParquetFile(path.removeprefix("file://")).metadata]
+              for g in (m.row_group(i).num_rows for i in range(m.num_row_groups))]
+    assert sum(groups) == many and max(groups) <= alignment.CHUNKS_TOGETHER
