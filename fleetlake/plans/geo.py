@@ -55,10 +55,13 @@ def poi_search(spark: SparkSession, data_dir: str, top_category: str = DEFAULT_T
 def orders_poi_view(t: Tables, orders_dated: DataFrame | None = None) -> DataFrame:
     """Dated order lines with their location's POI details; lines without a POI drop out.
 
-    The POI table has a fixed size, so the optimizer broadcasts it.
+    Where there are too many POIs to broadcast, their join moves every line, so it
+    comes before the joins that only widen the lines.
     """
-    od = orders_dated if orders_dated is not None else orders_dated_view(t)
     poi = t.poi.select(F.col("location_id").alias("p_location_id"), *POI_COLUMNS)
+    if orders_dated is None:
+        return orders_dated_view(t, places=poi)
+    od = orders_dated
     return od.join(poi, F.col("location_id") == F.col("p_location_id")) \
         .select(*od.columns, *POI_COLUMNS)
 
