@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -207,26 +208,27 @@ def governed_city_sales(spark: SparkSession, data_dir: str, role: str = DEFAULT_
 EXPORT_COLUMNS = ("date",) + ORDERS_VIEW_COLUMNS
 
 
-def governed_orders_view(t: Tables, role: str, mapping: DataFrame | None = None) -> DataFrame:
+def governed_orders_view(t: Tables, role: str, mapping: DataFrame | None = None,
+                         arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Dated order lines with the member join over the governed customer rows.
 
     The member join is optional, so lines of hidden members stay, with NULL
     member columns; governance never adds or drops a line.
     """
     governed = t.override(customer_loyalty=governed_customers(t, role, mapping))
-    return orders_dated_view(governed)
+    return orders_dated_view(governed, arrange=arrange)
 
 
-def write_orders_export(lines: DataFrame, out_dir: str) -> None:
-    """Write lines as Parquet, one subfolder per date.
+def by_date(lines: DataFrame) -> DataFrame:
+    """Deal order lines by date, to be written to one subfolder per date.
 
     Range partitioning on (date, line id) keeps each task's rows within a
     contiguous run of dates and splits a busy date over several tasks, so
     files stay near the adaptive target size: about one file per task plus
     one per date boundary, with no task holding a whole hot date.
     """
-    (lines.repartitionByRange("date", "order_detail_id").sortWithinPartitions("date")
-     .write.mode("errorifexists").partitionBy("date").parquet(out_dir))
+    date = F.to_date("order_ts")
+    return lines.repartitionByRange(date, "order_detail_id").sortWithinPartitions(date)
 
 
 def governed_orders_export(spark: SparkSession, data_dir: str, role: str = DEFAULT_ROLE,
@@ -240,12 +242,12 @@ def governed_orders_export(spark: SparkSession, data_dir: str, role: str = DEFAU
     from the folder, in view column order.
     """
     t = Tables(spark, data_dir)
-    lines = governed_orders_view(t, role, mapping)
+    lines = governed_orders_view(t, role, mapping, arrange=by_date)
     if out_dir:
         target = f"{out_dir.rstrip('/')}/export-{uuid.uuid4().hex[:12]}"
     else:
         target = work_dir(spark, "orders-export")
-    write_orders_export(lines, target)
+    lines.write.mode("errorifexists").partitionBy("date").parquet(target)
     return spark.read.schema(lines.schema).parquet(target).select(*EXPORT_COLUMNS)
 
 

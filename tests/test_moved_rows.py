@@ -1,6 +1,6 @@
 """Large tables move between tasks while their rows are narrow, and no oftener than needed."""
 
-from fleetlake.plans import geo
+from fleetlake.plans import geo, governance as gov
 from tests.made import made_tables
 
 
@@ -10,3 +10,16 @@ def test_place_details_meet_narrow_lines(spark, tmp_path):
     tables = [line for line in plan.splitlines() if "Relation [" in line]
     place = lambda column: next(i for i, line in enumerate(tables) if column in line)
     assert place("polygon_wkt") < place("franchise_flag") and place("polygon_wkt") < place("truck_brand_name")
+
+
+def test_export_deals_narrow_lines(spark, tmp_path, monkeypatch):
+    folder, seen = made_tables(spark, tmp_path, 9), []
+
+    def one_part(lines):
+        seen.extend(lines.columns)
+        return lines.coalesce(1)
+
+    monkeypatch.setattr(gov, "by_date", one_part, raising=False)
+    exported = gov.governed_orders_export(spark, folder)
+    assert "order_ts" in seen and not {"menu_item_name", "primary_city", "franchisee_last_name"} & set(seen)
+    assert exported.count() == 9
