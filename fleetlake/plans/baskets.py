@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetlake.llm.common import small, stored
 from fleetlake.sources.tables import Tables
 
 
@@ -50,10 +51,12 @@ def recommend(bought: DataFrame, k: int = 5, neighbours: int = 20) -> DataFrame:
     nearest = Window.partitionBy("item").orderBy(F.desc("alike"), "other")
     similar = (both.join(buyers("item"), "item").join(buyers("other"), "other").select("item", "other", alike.alias("alike"))
                .withColumn("place", F.row_number().over(nearest)).where(F.col("place") <= neighbours))
+    near = small(stored(similar.groupBy("item").agg(F.collect_list(F.struct("other", "alike")).alias("near")), "similar-items"))
     # An item of the member's own comes along as a row without a score, and so drops out.
-    votes = bought.join(similar, F.col("menu_item_id") == F.col("item")).select(
-        "customer_id", F.col("other").alias("menu_item_id"), "alike").union(
-        bought.select("customer_id", "menu_item_id", F.lit(None).cast("double")))
+    own = F.array(F.struct(F.col("menu_item_id").alias("other"), F.lit(None).cast("double").alias("alike")))
+    # Dealt by member first: votes far outnumber the items bought, and are summed where they arise.
+    votes = bought.repartition("customer_id").join(near, F.col("menu_item_id") == F.col("item"), "left").select(
+        "customer_id", F.inline(F.concat(own, F.coalesce("near", F.array())))).withColumnRenamed("other", "menu_item_id")
     scores = votes.groupBy("customer_id", "menu_item_id").agg(
         F.sum("alike").alias("score"), F.bool_or(F.col("alike").isNull()).alias("known")).where("not known")
     best = Window.partitionBy("customer_id").orderBy(F.desc(F.round("score", 9)), "menu_item_id")
@@ -74,8 +77,8 @@ def member_recommendations(spark: SparkSession, data_dir: str, k: int = 5) -> Da
     """
     t = Tables(spark, data_dir)
     orders = t.order_header.where("customer_id is not null").select("order_id", "customer_id").distinct()
-    bought = t.order_detail.select("order_id", "menu_item_id").distinct().join(orders, "order_id").select(
-        "customer_id", "menu_item_id").distinct()
+    bought = stored(t.order_detail.select("order_id", "menu_item_id").join(orders, "order_id").select(
+        "customer_id", "menu_item_id").distinct(), "bought-items")
     members = t.customer_loyalty.select("customer_id").distinct()
     by_rank = Window.orderBy(F.desc("members"), "menu_item_id")  # over the k rows of the list
     popular = most_bought(bought, k).select("menu_item_id", F.lit(None).cast("double").alias("score"),

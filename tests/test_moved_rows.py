@@ -1,6 +1,6 @@
 """Large tables move between tasks while their rows are narrow, and no oftener than needed."""
 
-from fleetlake.plans import geo, governance as gov
+from fleetlake.plans import baskets, geo, governance as gov
 from tests.made import made_tables
 
 
@@ -23,3 +23,13 @@ def test_export_deals_narrow_lines(spark, tmp_path, monkeypatch):
     exported = gov.governed_orders_export(spark, folder)
     assert "order_ts" in seen and not {"menu_item_name", "primary_city", "franchisee_last_name"} & set(seen)
     assert exported.count() == 9
+
+
+def test_votes_are_summed_where_they_arise(spark):
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 3)], "customer_id long, menu_item_id long")
+    found = baskets.recommend(bought)
+    assert {(r.customer_id, r.menu_item_id, r.rank) for r in found.collect()} == {(1, 3, 1), (3, 1, 1), (3, 2, 2)}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.split("Initial Plan")[-1].splitlines()
+             if "Exchange hashpartitioning(customer_id" in line and "menu_item_id" in line]
+    assert len(moved) == 1  # to find the distinct items; the votes stay
