@@ -72,22 +72,28 @@ def orphan_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_order_lines_report(Tables(spark, data_dir))
 
 
+#: Order lines dealt to one task on average, so that its memory does not grow with the tables.
+TASK_LINES = 250_000
+
+
 def order_amount_reconciliation_report(headers: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose header amount differs from the sum of their distinct lines.
 
     Lines are made distinct over the projected columns: rows equal in
     ``order_detail_id`` are copies, so this equals distinct whole rows.
     Hash-partitioning the lines on ``order_id`` first serves the distinct,
-    the per-order sum and the join, so the lines are shuffled once.
+    the per-order sum and the join, so the lines are shuffled once.  All of
+    these steps hold their rows in one task, so larger tables get more tasks.
     """
+    tasks = 1 + max(lines.count(), headers.count()) // TASK_LINES
     per_order = (
-        lines.select("order_detail_id", "order_id", "price").repartition("order_id")
+        lines.select("order_detail_id", "order_id", "price").repartition(tasks, "order_id")
         .distinct()
         .groupBy("order_id")
         .agg(F.sum("price").alias("lines_sum"), F.count(F.lit(1)).alias("n_lines"))
     )
     amounts = headers.where(F.col("order_amount").isNotNull()) \
-        .select("order_id", "order_amount").repartition("order_id").distinct()
+        .select("order_id", "order_amount").repartition(tasks, "order_id").distinct()
     return (
         amounts.join(per_order, "order_id", "left")
         .select("order_id", "order_amount",

@@ -2,6 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.plans import quality, sales
+from fleetlake.sources.tables import Tables
+from tests.made import made_tables
 from tests.oracle import assert_same, duck_rows
 
 CASES = [
@@ -80,6 +82,14 @@ def test_order_total_quantiles_rank_error(spark, odd_dir):
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
 
 
+def test_reconciliation_deals_large_tables_to_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_LINES", 50, raising=False)
+    t = Tables(spark, made_tables(spark, tmp_path, 420, ("order_header", "order_detail")))
+    found = quality.order_amount_reconciliation_report(t.order_header, t.order_detail.withColumn("price", F.col("price") + 1))
+    sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 420 and max(sizes) <= 100
+
+
 def test_conform_order_header_partitions_input(spark, odd_dir, scratch):
     from fleetlake.sources.tables import Tables
     headers = Tables(spark, odd_dir).order_header
