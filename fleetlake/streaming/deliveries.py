@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 #: Neighbouring order ids in a block; about as many orders are read again for one late row.
 BLOCK_ORDERS = 1_000_000
 
+#: Rows dealt to one task on average, so that its memory does not grow with the deliveries.
+TASK_ROWS = 250_000
+
 ORDERS = "order_id long, truck_id long, date date, order_total decimal(38,4), order_block long"
 LINES = "order_detail_id long, order_id long, price decimal(38,4), order_block long"
 SHARES = ("order_block long, run long, primary_city string, date date, order_count long, order_total decimal(38,4), "
@@ -29,21 +32,34 @@ def kept(spark: SparkSession, state_dir: str, table: str, schema: str) -> DataFr
     return spark.read.schema(schema).parquet(f"{state_dir.rstrip('/')}/{table}")
 
 
-def keep(rows: DataFrame, state_dir: str, table: str) -> None:
+def keep(rows: DataFrame, state_dir: str, table: str, tasks: int) -> None:
     """Append rows, a busy block in several files."""
     (rows.withColumn("order_block", F.expr(f"order_id div {BLOCK_ORDERS}"))
-     .repartitionByRange("order_block", "order_id")
+     .repartitionByRange(tasks, "order_block", "order_id")
      .write.mode("append").partitionBy("order_block").parquet(f"{state_dir.rstrip('/')}/{table}"))
 
 
+def matched(orders: DataFrame, lines: DataFrame, trucks: DataFrame) -> DataFrame:
+    """Each order once, with its city and the number and price of its lines; lines without an order are summed too.
+
+    All of these steps hold their rows in one task, so larger tables get more tasks.  The rows are dealt before
+    copies are dropped, since a task that reads a large file would otherwise hold every order of it.
+    """
+    tasks = 1 + max(orders.count(), lines.count()) // TASK_ROWS
+    order = ["order_block", "order_id"]
+    cities = trucks.select("truck_id", "primary_city").dropDuplicates(["truck_id"])
+    placed = orders.repartition(tasks, *order).dropDuplicates(order).join(cities, "truck_id", "left").withColumn(
+        "known", F.lit(True))
+    per_order = (lines.repartition(tasks, "order_detail_id").dropDuplicates(["order_detail_id"])
+                 .repartition(tasks, *order).groupBy(*order).agg(
+                     F.count("*").alias("lines"), F.sum("price").alias("price")))
+    return placed.join(per_order, order, "full")
+
+
 def shares(orders: DataFrame, lines: DataFrame, trucks: DataFrame) -> DataFrame:
     """Each block's part of every city-day, and its lines without an order in a row without a city."""
-    cities = trucks.select("truck_id", "primary_city").dropDuplicates(["truck_id"])
-    placed = orders.dropDuplicates(["order_id"]).join(cities, "truck_id", "left").withColumn("known", F.lit(True))
-    per_order = lines.dropDuplicates(["order_detail_id"]).groupBy("order_block", "order_id").agg(
-        F.count("*").alias("lines"), F.sum("price").alias("price"))
     counted = F.col("primary_city").isNotNull()
-    return (placed.join(per_order, ["order_block", "order_id"], "full")
+    return (matched(orders, lines, trucks)
             .groupBy("order_block", "primary_city", F.when(counted, F.col("date")).alias("date")).agg(
                 F.count_if(counted).alias("order_count"), F.sum("order_total").alias("order_total"),
                 F.sum(F.coalesce("lines", F.lit(0))).alias("line_count"),
@@ -61,11 +77,12 @@ def take_delivery(spark: SparkSession, headers: DataFrame, lines: DataFrame | No
     if lines is None:
         lines = spark.createDataFrame([], "order_detail_id long, order_id long, price decimal(38,4)")
     lines = lines.select("order_detail_id", "order_id", "price")
-    keep(orders, state_dir, "orders")
-    keep(lines, state_dir, "lines")
-    blocks = orders.select("order_id").union(lines.select("order_id")).select(
-        F.expr(f"order_id div {BLOCK_ORDERS}").alias("block")).distinct()
-    touched = F.col("order_block").isin([r.block for r in blocks.collect()])  # named, so that other blocks are not read
+    blocks = orders.select("order_id").union(lines.select("order_id")).groupBy(
+        F.expr(f"order_id div {BLOCK_ORDERS}").alias("block")).agg(F.count("*").alias("rows")).collect()
+    tasks = 1 + sum(r.rows for r in blocks) // TASK_ROWS
+    keep(orders, state_dir, "orders", tasks)
+    keep(lines, state_dir, "lines", tasks)
+    touched = F.col("order_block").isin([r.block for r in blocks])  # named, so that other blocks are not read
     anew = shares(kept(spark, state_dir, "orders", ORDERS).where(touched),
                   kept(spark, state_dir, "lines", LINES).where(touched), trucks)
     path = f"{state_dir.rstrip('/')}/shares"

@@ -3,6 +3,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.streaming import deliveries
 
@@ -60,3 +61,18 @@ def test_a_run_that_broke_off_is_repeated_without_harm(spark, deliver, scratch,
         with pytest.raises(ZeroDivisionError):
             deliver(state, ORDERS[3:], LINES[3:])
     assert deliver(state, ORDERS[3:], LINES[3:]) == WANT
+
+
+def test_large_deliveries_are_dealt_to_more_tasks(spark, deliver, scratch, monkeypatch):
+    monkeypatch.setattr(deliveries, "TASK_ROWS", 50, raising=False)
+    state, n = f"{scratch}/deliveries-large", 420
+    sales = deliver(state, [(i, 1, "2022-01-01 10:00", "1") for i in range(n)], [(i, i, "2") for i in range(n)])
+    assert sales == {("Aston", DAY): (n, n, 2 * n, n)}
+    orders = deliveries.kept(spark, state, "orders", deliveries.ORDERS)
+    lines = deliveries.kept(spark, state, "lines", deliveries.LINES)
+    files = orders.groupBy(F.input_file_name()).count()
+    trucks = spark.createDataFrame(TRUCKS, "truck_id long, primary_city string")
+    tasks = deliveries.matched(orders, lines, trucks).groupBy(F.spark_partition_id()).count()
+    for dealt in (files, tasks):
+        sizes = [r["count"] for r in dealt.collect()]
+        assert sum(sizes) == n and max(sizes) <= 100
