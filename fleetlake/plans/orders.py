orders_dated_view: add truck and franchise details after the large joins

Symptom: Order headers were shuffled twice, by member and by order, and carried the text of their truck and franchise both times.
Evidence: On 4.2 million lines (0.09 GB), 464 MB were shuffled: 145 MB of headers by member, 188 MB by order, 126 MB of lines.
Fix: The job returns every line and column, so trucks and franchises now join after the lines, as broadcasts: a fleet's trucks, franchises and menu stay small however many orders there are. Reports that keep only some cities still join trucks first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 662 s, shuffle 4.76 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.15 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 219 -> 252 MB; at 6 GB of input CPU 2722 -> 2838 s, shuffle 28.91 -> 18.76 GB, spill 0.00 -> 0.00 GB, read 4.78 -> 6.90 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 386 -> 353 MB; with hot keys, at 1 GB of input CPU 752 -> 588 s, shuffle 4.67 -> 3.11 GB, spill 0.18 -> 0.20 GB, read 0.79 -> 1.15 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 944 -> 1011 MB.

@@ -44,7 +44,7 @@ CUSTOMER_COLUMNS = ("customer_id", "first_name", "last_name", "e_mail", "phone_n
 
 
 def orders_view(t: Tables, places: DataFrame | None = None,
-                arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                arrange: Callable[[DataFrame], DataFrame] | None = None, whole: bool = False) -> DataFrame:
     """One row per matched order line; repeated input rows multiply.
 
     A line needs a header, a truck, a menu item, the truck's franchise and
@@ -56,6 +56,8 @@ def orders_view(t: Tables, places: DataFrame | None = None,
     last, and lines at other locations drop out.  ``arrange`` deals the lines anew,
     to be written in some order.  Both move whole lines, so they meet them while
     these are narrow: what the small truck, franchise and menu tables add comes later.
+    ``whole`` has them come later too, for readers of every line and column.  Reports on
+    some cities leave it off, since trucks that are joined early keep other orders from moving.
     """
     h = t.order_header.select(
         "order_id", "truck_id", F.col("location_id").alias("h_location_id"),
@@ -70,7 +72,7 @@ def orders_view(t: Tables, places: DataFrame | None = None,
     location = t.pos_location.select(
         "location_id", F.col("location_id").cast("double").alias("l_location_key"))
     details = [c for c in places.columns if c != "p_location_id"] if places is not None else []
-    moved = places is not None or arrange is not None
+    late = whole or places is not None or arrange is not None
     members = t.customer_loyalty.select(*CUSTOMER_COLUMNS)
     lines = t.order_detail.select("order_detail_id", F.col("order_id").alias("d_order_id"),
                                   "menu_item_id", "line_number", "quantity", "unit_price",
@@ -87,14 +89,14 @@ def orders_view(t: Tables, places: DataFrame | None = None,
                   F.pmod(F.xxhash64("order_id"), F.lit(spread))).otherwise(F.lit(0))
     members = members.withColumn("_m_salt", F.when(
         F.col("customer_id").isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long"))
-    if moved:  # a shuffle join would move the lines again
+    if late:  # a shuffle join would move the lines again
         trucks, franchise, menu = F.broadcast(trucks), F.broadcast(franchise), F.broadcast(menu)
 
     def with_truck(rows: DataFrame) -> DataFrame:
         return rows.join(trucks, "truck_id").join(franchise, F.col("t_franchise_id") == F.col("f_franchise_id"))
 
     headers = (
-        (h if moved else with_truck(h))
+        (h if late else with_truck(h))
         .join(location, F.col("h_location_id") == F.col("l_location_key"))
         .withColumn("_h_salt", salt.cast("long"))
         .join(members, (F.col("h_customer_id") == members["customer_id"])
@@ -106,7 +108,7 @@ def orders_view(t: Tables, places: DataFrame | None = None,
         joined = joined.join(places, F.col("location_id") == F.col("p_location_id"))
     if arrange:
         joined = arrange(joined.drop("d_order_id"))
-    if moved:
+    if late:
         joined = with_truck(joined)
     joined = joined.join(menu, F.col("menu_item_id") == F.col("m_menu_item_id"))
     return joined.select(
@@ -119,9 +121,9 @@ def orders_view(t: Tables, places: DataFrame | None = None,
 
 
 def orders_dated_view(t: Tables, places: DataFrame | None = None,
-                      arrange: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                      arrange: Callable[[DataFrame], DataFrame] | None = None, whole: bool = False) -> DataFrame:
     """``orders_view`` with the calendar date of ``order_ts`` first."""
-    return orders_view(t, places, arrange).select(F.to_date("order_ts").alias("date"), "*")
+    return orders_view(t, places, arrange, whole).select(F.to_date("order_ts").alias("date"), "*")
 
 
 LOYALTY_GROUP = ("customer_id", "city", "country", "first_name", "last_name",
@@ -198,7 +200,7 @@ def orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_dated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the dated order lines of a data folder."""
-    return orders_dated_view(Tables(spark, data_dir))
+    return orders_dated_view(Tables(spark, data_dir), whole=True)
 
 
 def loyalty_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Large tables move between tasks while their rows are narrow, and no oftener than needed."""
 
-from fleetlake.plans import baskets, geo, governance as gov
+from fleetlake.plans import baskets, geo, governance as gov, orders
 from tests.made import made_tables
 
 
@@ -12,6 +12,16 @@ def test_place_details_meet_narrow_lines(spark, tmp_path):
     assert place("polygon_wkt") < place("franchise_flag") and place("polygon_wkt") < place("truck_brand_name")
 
 
+def test_dated_orders_move_without_truck_details(spark, tmp_path):
+    folder = made_tables(spark, tmp_path, 9)
+    found = orders.orders_dated(spark, folder)
+    assert found.count() == 9
+    plan = found._jdf.queryExecution().analyzed().toString()
+    tables = [line for line in plan.splitlines() if "Relation [" in line]
+    table = lambda column: next(i for i, line in enumerate(tables) if column in line)
+    assert table("marital_status") < table("franchise_flag")
+
+
 def test_export_deals_narrow_lines(spark, tmp_path, monkeypatch):
     folder, seen = made_tables(spark, tmp_path, 9), []
 

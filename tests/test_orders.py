@@ -10,10 +10,11 @@ def test_orders_view_matches_sql(spark, odd_dir):
     assert_same(df, odd_dir, orders.ORDERS_VIEW_SQL)
 
 
-def test_orders_dated_view_matches_sql(spark, small_dir):
-    df = orders.orders_dated(spark, small_dir)
-    assert df.columns[0] == "date"
-    assert_same(df, small_dir, orders.ORDERS_DATED_VIEW_SQL)
+def test_orders_dated_view_matches_sql(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        df = orders.orders_dated(spark, folder)
+        assert df.columns[0] == "date"
+        assert_same(df, folder, orders.ORDERS_DATED_VIEW_SQL)
 
 
 def test_loyalty_metrics_matches_sql(spark, odd_dir):
