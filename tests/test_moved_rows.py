@@ -2,6 +2,7 @@
 
 from fleetlake.plans import baskets, geo, governance as gov, orders
 from tests.made import made_tables
+from tests.oracle import assert_same
 
 
 def test_place_details_meet_narrow_lines(spark, tmp_path):
@@ -22,6 +23,13 @@ def test_dated_orders_move_without_truck_details(spark, tmp_path):
     assert table("marital_status") < table("franchise_flag")
 
 
+def test_orders_without_a_match_do_not_move_to_find_one(spark, odd_dir):
+    found = geo.orders_poi(spark, odd_dir)
+    assert_same(found, odd_dir, geo.ORDERS_POI_VIEW_SQL)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "isnull(customer_id" in plan and "Join LeftSemi" in plan
+
+
 def test_export_deals_narrow_lines(spark, tmp_path, monkeypatch):
     folder, seen = made_tables(spark, tmp_path, 9), []
 
